@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,9 +111,13 @@ def read_post_files(
         "recursiveFileLookup": "true",
         "pathGlobFilter": name_glob,
     }
-    probe = spark.read.options(**options).csv(root)
+    missing = FileNotFoundError(f"no post file matching {name_glob!r} below {root!r}")
+    try:
+        probe = spark.read.options(**options).csv(root)
+    except AnalysisException as e:
+        raise missing from e
     if not probe.inputFiles():
-        raise FileNotFoundError(f"no post file matching {name_glob!r} below {root!r}")
+        raise missing
     header = [c for c in probe.columns]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     raw = spark.read.options(**options).schema(schema).csv(root)
