@@ -90,3 +90,10 @@ def post_level_tags(lowered, profile: Profile) -> Column:
     """Array of the post-level tags that fire, in the fixed tag order."""
     flags = post_level_flags(lowered, profile)
     return F.array_compact(F.array(*[F.when(flags[t], F.lit(t)) for t in POST_TAG_ORDER]))
+
+
+def post_level_tag_string(lowered, profile: Profile) -> Column:
+    """The post-level tags that fire joined by commas, in the fixed tag order; null when none."""
+    flags = post_level_flags(lowered, profile)
+    joined = F.concat_ws(",", *[F.when(flags[t], F.lit(t)) for t in POST_TAG_ORDER])
+    return F.when(joined != "", joined)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.tags import post_level_tags
+from postlens.functions.tags import post_level_tag_string
 from postlens.functions.text import lowercase
 from postlens.operators.tokens import parse_heads, token_features
 from postlens.profile import Profile
@@ -29,36 +29,39 @@ EMPTY_STRINGS = "array<string>"
 def assemble_tokens(features: DataFrame) -> DataFrame:
     """Regroup token rows per post.
 
-    Returns ``post_id, processed_text, n_lemmas, token_tags, topic_idx``: the final
-    lemmas joined by single spaces in token order, their number, the token tags in
-    token order with repeats, and the sorted distinct topic indices.  Tokens that carry
-    neither a lemma nor a tag (stop words, short words) are dropped before the shuffle-free
-    aggregation to keep its buffers small.
+    Returns ``post_id, processed_text, n_lemmas, token_tags, topic_mask``: the final
+    lemmas joined by single spaces in token order, their number, the token tags joined by
+    commas in token order with repeats (null when none), and the OR of the token topic
+    masks.  The aggregation needs no exchange when the tokens keep the post partitioning
+    of their input.
     """
-    useful = features.filter(F.col("final").isNotNull() | (F.size("tags") > 0))
-    grouped = useful.groupBy("post_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "final", "tags", "topic_idx"))).alias("toks")
+    grouped = features.groupBy("post_id").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "final", "tags"))).alias("toks"),
+        F.count("final").cast("int").alias("n_lemmas"),
+        F.bit_or("topic_mask").alias("topic_mask"),
     )
     toks = F.col("toks")
+    token_tags = F.array_join(F.transform(toks, lambda t: t["tags"]), ",")
     return grouped.select(
         "post_id",
         F.array_join(F.transform(toks, lambda t: t["final"]), " ").alias("processed_text"),
-        F.size(F.filter(toks, lambda t: t["final"].isNotNull())).cast("int").alias("n_lemmas"),
-        F.flatten(F.transform(toks, lambda t: t["tags"])).alias("token_tags"),
-        F.array_sort(
-            F.array_distinct(
-                F.flatten(F.transform(toks, lambda t: F.coalesce(t["topic_idx"], F.array().cast("array<int>"))))
-            )
-        ).alias("topic_idx"),
+        "n_lemmas",
+        F.when(token_tags != "", token_tags).alias("token_tags"),
+        "topic_mask",
     )
 
 
-def topic_names(topic_idx, profile: Profile):
-    """Topic names for an array of topic indices."""
-    if not profile.topics:
-        return F.array().cast(EMPTY_STRINGS)
-    names = F.array(*[F.lit(t) for t in profile.topics])
-    return F.transform(F.coalesce(topic_idx, F.array().cast("array<int>")), lambda i: F.element_at(names, i + 1))
+def topic_string(mask, profile: Profile):
+    """Names of the topics whose bit is set in ``mask``, in topic order, joined by commas."""
+    mask = F.coalesce(mask, F.lit(0).cast("long"))
+    return F.concat_ws(
+        ",", *[F.when(mask.bitwiseAND(F.lit(1 << i)) != 0, F.lit(t)) for i, t in enumerate(profile.topics)]
+    )
+
+
+def split_list(joined):
+    """A comma-joined list back as an array; the empty string gives an empty array."""
+    return F.when(joined == "", F.array().cast(EMPTY_STRINGS)).otherwise(F.split(joined, ","))
 
 
 def topic_flags(df: DataFrame, profile: Profile, topics_col: str = "topics") -> DataFrame:
@@ -103,16 +106,17 @@ def annotate_posts(
         broadcast_lemmas=broadcast_lemmas,
     )
     ann = assemble_tokens(features)
-    base = by_post.withColumn("_post_tags", post_level_tags(lowercase(F.col(text_col)), profile))
+    base = by_post.withColumn("_lowered", lowercase(F.col(text_col))).withColumn(
+        "_post_tags", post_level_tag_string(F.col("_lowered"), profile)
+    )
     out = base.join(ann, "post_id", "left")
-    tags = F.concat(F.col("_post_tags"), F.coalesce(F.col("token_tags"), F.array().cast(EMPTY_STRINGS)))
     out = (
         out.withColumn("processed_text", F.coalesce(F.col("processed_text"), F.lit("")))
         .withColumn("n_lemmas", F.coalesce(F.col("n_lemmas"), F.lit(0)))
-        .withColumn("tags", tags)
-        .withColumn("topics", topic_names(F.col("topic_idx"), profile))
-        .withColumn("tags_str", F.array_join("tags", ","))
-        .withColumn("topics_str", F.array_join("topics", ","))
-        .drop("_post_tags", "token_tags", "topic_idx")
+        .withColumn("tags_str", F.concat_ws(",", F.col("_post_tags"), F.col("token_tags")))
+        .withColumn("topics_str", topic_string(F.col("topic_mask"), profile))
+        .withColumn("tags", split_list(F.col("tags_str")))
+        .withColumn("topics", split_list(F.col("topics_str")))
+        .drop("_lowered", "_post_tags", "token_tags", "topic_mask")
     )
     return out

@@ -19,13 +19,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.text import clean_text, collapse_elongation, token_array
+from postlens.functions.text import collapse_elongation, tokens_of
 from postlens.profile import Profile
 
 # Lemma tables with at most this many rows are broadcast to every task.
 MAX_BROADCAST_LEMMAS = 2_000_000
 # Number of salt buckets used when the lemma table is too big to broadcast.
 LEMMA_JOIN_SALTS = 32
+# Topics are carried as bits of a long.
+MAX_TOPICS = 62
 
 
 def string_map(pairs) -> Column | None:
@@ -36,16 +38,6 @@ def string_map(pairs) -> Column | None:
     return F.create_map(*[F.lit(x) for kv in pairs for x in kv])
 
 
-def topic_index_map(profile: Profile) -> Column | None:
-    """Literal map keyword -> array of topic indices (0-based, in topic order)."""
-    entries = profile.topic_index_map()
-    if not entries:
-        return None
-    return F.create_map(
-        *[x for term, idx in sorted(entries.items()) for x in (F.lit(term), F.array(*[F.lit(i) for i in idx]))]
-    )
-
-
 def parse_heads(parse: DataFrame) -> DataFrame:
     """Distinct syntactic heads of negators per post: ``(post_id, neg_heads array<int>)``.
 
@@ -73,7 +65,7 @@ def with_token_arrays(
       of a negator and token i is a word.  Posts without parse rows negate nothing.
     """
     negators = list(profile.negators)
-    out = posts.withColumn("tokens", token_array(clean_text(F.col(text_col), profile.letters), profile.letters))
+    out = posts.withColumn("tokens", tokens_of(F.col(text_col), profile.letters))
     toks = F.col("tokens")
     if negators:
         out = out.withColumn(
@@ -120,7 +112,9 @@ def surface_features(tokens: DataFrame, profile: Profile) -> DataFrame:
     """
     word = F.col("word")
     bmap = string_map(profile.brands)
-    brand = F.try_element_at(bmap, word) if bmap is not None else F.lit(None).cast("string")
+    aliases = [a for a, _ in profile.brands]
+    # The hash-set test keeps the map lookup off the vast majority of tokens.
+    brand = F.when(word.isin(*aliases), F.try_element_at(bmap, word)) if bmap is not None else F.lit(None).cast("string")
     stop = word.isin(*profile.stopwords) if profile.stopwords else F.lit(False)
     is_hash = word == F.lit("#")
     return (
@@ -171,13 +165,29 @@ def lemmatize(tokens: DataFrame, lemmas: DataFrame, broadcast: bool | None = Non
     ).drop("lk_word", "lk_lemma")
 
 
+def topic_mask(final: Column, profile: Profile) -> Column:
+    """Bit mask of the topics whose keywords equal ``final`` (bit i = i-th topic in order)."""
+    if len(profile.topics) > MAX_TOPICS:
+        raise ValueError(f"at most {MAX_TOPICS} topics are supported, got {len(profile.topics)}")
+    terms: dict[str, list[str]] = {t: [] for t in profile.topics}
+    for term, topic in profile.topic_terms:
+        terms[topic].append(term)
+    mask = F.lit(0).cast("long")
+    for i, topic in enumerate(profile.topics):
+        if terms[topic]:
+            mask = mask + F.when(final.isin(*terms[topic]), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+    return mask
+
+
 def lexicon_features(tokens: DataFrame, profile: Profile) -> DataFrame:
     """``final`` (lemma, ``NEG_``-prefixed when negated), slang, profanity, token tags, topics.
 
     The prefix is applied before any lookup, so a negated word yields no slang,
-    profanity or topic.  Per token the tags are, in order: ``TAG_HASHTAG`` for ``#``,
-    ``TAG_BRAND_<name>`` for a brand alias, otherwise ``TAG_ELONGATED``, then
-    ``TAG_SLANG_POS`` or ``TAG_SLANG_NEG``, then ``TAG_PROFANITY``.
+    profanity or topic.  ``tags`` holds the token's tags joined by commas (null when it
+    has none), in order: ``TAG_HASHTAG`` for ``#``, ``TAG_BRAND_<name>`` for a brand alias,
+    otherwise ``TAG_ELONGATED``, then ``TAG_SLANG_POS`` or ``TAG_SLANG_NEG``, then
+    ``TAG_PROFANITY``.  ``topic_mask`` has bit i set when the token is a keyword of the
+    i-th topic.  Everything is a plain expression, so the whole step is generated code.
     """
     final = F.when(
         F.col("kept"),
@@ -187,14 +197,13 @@ def lexicon_features(tokens: DataFrame, profile: Profile) -> DataFrame:
     slang_pos = f.isin(*profile.slang_pos) if profile.slang_pos else F.lit(False)
     slang_neg = f.isin(*profile.slang_neg) if profile.slang_neg else F.lit(False)
     profane = f.isin(*profile.profanity) if profile.profanity else F.lit(False)
-    tmap = topic_index_map(profile)
-    topic_idx = F.try_element_at(tmap, f) if tmap is not None else F.lit(None).cast("array<int>")
-    kept_tags = F.array_compact(
-        F.array(
-            F.when(F.col("elongated"), F.lit("TAG_ELONGATED")),
-            F.when(F.col("slang") == "pos", F.lit("TAG_SLANG_POS")).when(F.col("slang") == "neg", F.lit("TAG_SLANG_NEG")),
-            F.when(F.col("profane"), F.lit("TAG_PROFANITY")),
-        )
+    tag_string = F.concat_ws(
+        ",",
+        F.when(F.col("is_hash"), F.lit("TAG_HASHTAG")),
+        F.when(F.col("brand").isNotNull(), F.concat(F.lit("TAG_BRAND_"), F.col("brand"))),
+        F.when(F.col("elongated"), F.lit("TAG_ELONGATED")),
+        F.when(F.col("slang") == "pos", F.lit("TAG_SLANG_POS")).when(F.col("slang") == "neg", F.lit("TAG_SLANG_NEG")),
+        F.when(F.col("profane"), F.lit("TAG_PROFANITY")),
     )
     return (
         tokens.withColumn("final", final)
@@ -205,14 +214,8 @@ def lexicon_features(tokens: DataFrame, profile: Profile) -> DataFrame:
             ),
         )
         .withColumn("profane", F.col("kept") & F.coalesce(profane, F.lit(False)))
-        .withColumn(
-            "tags",
-            F.when(F.col("is_hash"), F.array(F.lit("TAG_HASHTAG")))
-            .when(F.col("brand").isNotNull(), F.array(F.concat(F.lit("TAG_BRAND_"), F.col("brand"))))
-            .when(F.col("kept"), kept_tags)
-            .otherwise(F.array().cast("array<string>")),
-        )
-        .withColumn("topic_idx", F.when(F.col("kept"), topic_idx))
+        .withColumn("tags", F.when(tag_string != "", tag_string))
+        .withColumn("topic_mask", F.when(F.col("kept"), topic_mask(f, profile)).otherwise(F.lit(0).cast("long")))
     )
 
 
@@ -225,15 +228,20 @@ def token_features(
     keep=(),
     broadcast_lemmas: bool | None = None,
 ) -> DataFrame:
-    """Every token of every post with all token-level results.
+    """Every token that reaches lemmatisation or carries a tag, with all token-level results.
+
+    Stop words and words below the minimum length are left out (they yield nothing).
 
     Columns: ``post_id, pos, word, negated, is_hash, brand, kept, normalized, elongated,
-    lemma, final, slang, profane, tags, topic_idx`` plus ``keep``.  With ``heads`` the
+    lemma, final, slang, profane, tags, topic_mask`` plus ``keep``.  With ``heads`` the
     negation comes from the supplied parse, otherwise from the next-word rule.
     """
     arrays = with_token_arrays(posts, profile, text_col=text_col, heads=heads)
     negation = "neg_parse" if heads is not None else "neg_rule"
     rows = explode_tokens(arrays, negation=negation, keep=keep)
     rows = surface_features(rows, profile)
+    # Stop words and short words carry neither a lemma nor a tag: drop them before the
+    # lemma lookup, so neither the join nor the regrouping sees them.
+    rows = rows.filter(F.col("kept") | F.col("is_hash") | F.col("brand").isNotNull())
     rows = lemmatize(rows, lemmas, broadcast=broadcast_lemmas)
     return lexicon_features(rows, profile)
