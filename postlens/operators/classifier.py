@@ -1,7 +1,9 @@
 """Sentiment classifiers: training from human consensus labels and batched inference.
 
-``train_classifier`` fits a bag-of-words multinomial logistic regression with Spark ML
-over each post's lemmas (and optionally its tags).  ``BagOfWordsModel`` is the fitted
+``train_cue_classifier`` fits a multinomial logistic regression with Spark ML on each
+post's cue-tag counts and text length; ``predict_labels`` applies it inside the JVM.
+``train_classifier`` fits a bag-of-words logistic regression over each post's lemmas
+(and optionally its tags).  ``BagOfWordsModel`` is the fitted
 model in portable form (vocabulary, weights, intercepts) and ``batch_scorer`` runs any
 such model over ``processed_text`` as an Arrow-batched UDF: texts are cut into tokens,
 truncated at the model's token limit, padded per batch and scored with one matrix
@@ -13,14 +15,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlens.functions.scoring import LABELS
+from postlens.functions.scoring import LABELS, count_tags_in
 
 # Vocabulary cap of the bag-of-words model; the model travels with every task.
 MAX_VOCABULARY = 1 << 16
@@ -32,12 +34,14 @@ MAX_TOKENS = 512
 PROBS_TYPE = T.StructType([T.StructField(name, T.DoubleType()) for name in LABELS])
 
 
-def feature_tokens(text: Column, tags: Column | None = None) -> Column:
-    """Lemmas of the processed text (and the tags, when given) as one token array."""
-    lemmas = F.filter(F.split(F.coalesce(text, F.lit("")), " "), lambda t: t != "")
-    if tags is None:
-        return lemmas
-    return F.concat(lemmas, F.coalesce(tags, F.array().cast("array<string>")))
+def feature_tokens(text: Column | None, tags: Column | None = None) -> Column:
+    """Lemmas of the processed text and/or the tags, as one token array."""
+    parts = []
+    if text is not None:
+        parts.append(F.filter(F.split(F.coalesce(text, F.lit("")), " "), lambda t: t != ""))
+    if tags is not None:
+        parts.append(F.coalesce(tags, F.array().cast("array<string>")))
+    return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
 @dataclass(frozen=True)
@@ -60,6 +64,7 @@ def train_classifier(
     vocabulary_size: int = MAX_VOCABULARY,
     min_df: float = 1.0,
     reg_param: float = 0.05,
+    use_lemmas: bool = True,
 ) -> tuple[BagOfWordsModel, DataFrame]:
     """Fit the classifier on rows with ``processed_text``, ``tags`` and a ``label``.
 
@@ -67,7 +72,7 @@ def train_classifier(
     which ``batch_scorer`` applies to any post table, and the training frame with its
     feature vectors, for inspection.
     """
-    tokens = feature_tokens(F.col("processed_text"), F.col("tags") if use_tags else None)
+    tokens = feature_tokens(F.col("processed_text") if use_lemmas else None, F.col("tags") if use_tags else None)
     data = labeled.select(
         tokens.alias("tokens"),
         F.when(F.col("label") == LABELS[0], 0.0).when(F.col("label") == LABELS[1], 1.0).otherwise(2.0).alias("y"),
@@ -156,3 +161,49 @@ def batch_scorer(
         return df.withColumn("probs", udf(text))
 
     return scorer
+
+
+# Tags whose counts describe a post's tone; with the text length they are the features of
+# the cue classifier.
+CUE_TAGS = (
+    "TAG_EMO_POS",
+    "TAG_SLANG_POS",
+    "TAG_EXCLAM_STRONG",
+    "TAG_EMO_NEG",
+    "TAG_SLANG_NEG",
+    "TAG_PROFANITY",
+    "TAG_SARCASM",
+    "TAG_LAUGHTER",
+    "TAG_QUESTION_STRONG",
+    "TAG_ELONGATED",
+)
+
+
+def cue_features(df: DataFrame) -> DataFrame:
+    """Add ``features``: per-post counts of each cue tag and log(1 + number of lemmas)."""
+    counts = [count_tags_in("tags", [name]).cast("double").alias(name) for name in CUE_TAGS]
+    length = F.log1p(F.coalesce(F.col("n_lemmas"), F.lit(0))).alias("log_lemmas")
+    with_cols = df.select("*", *counts, length)
+    assembled = VectorAssembler(inputCols=[*CUE_TAGS, "log_lemmas"], outputCol="features").transform(with_cols)
+    return assembled.drop(*CUE_TAGS, "log_lemmas")
+
+
+def train_cue_classifier(labeled: DataFrame, reg_param: float = 0.01) -> LogisticRegressionModel:
+    """Multinomial logistic regression of the label on cue-tag counts and text length.
+
+    Few dense features generalise from a few hundred judged posts far better than a
+    bag of lemmas, which overfits them.
+    """
+    data = cue_features(labeled).withColumn(
+        "y", F.when(F.col("label") == LABELS[0], 0.0).when(F.col("label") == LABELS[1], 1.0).otherwise(2.0)
+    )
+    return LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", regParam=reg_param).fit(data)
+
+
+def predict_labels(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
+    """Add ``predicted`` (negative, neutral or positive) for every row of ``df``."""
+    names = F.array(*[F.lit(x) for x in LABELS])
+    out = model.transform(cue_features(df))
+    return out.withColumn("predicted", F.element_at(names, F.col("prediction").cast("int") + 1)).drop(
+        "features", "rawPrediction", "probability", "prediction"
+    )

@@ -441,15 +441,13 @@ def _labeled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a classifier on consensus-labelled posts and predict the held-out fifth.
 
-    Posts whose id is divisible by five are held out; features are each post's lemmas and
-    tags.  Returns ``post_id, predicted`` for the held-out posts.
+    Posts whose id is divisible by five are held out.  The features are the counts of
+    each cue tag and the number of lemmas of the post.  Returns ``post_id, predicted``.
     """
     data = _labeled_posts(spark, tables_dir)
     held_out = F.pmod(F.col("post_id"), F.lit(5)) == 0
-    model, _ = classifier.train_classifier(data.filter(~held_out), use_tags=True)
-    scored = classifier.batch_scorer(model, use_tags=True)(data.filter(held_out))
-    most_probable = sentiment_label("probs.negative", "probs.neutral", "probs.positive")
-    return scored.select("post_id", most_probable.alias("predicted"))
+    model = classifier.train_cue_classifier(data.filter(~held_out))
+    return classifier.predict_labels(model, data.filter(held_out)).select("post_id", "predicted")
 
 
 def batch_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
