@@ -21,12 +21,18 @@ def latest_judgements(labels: DataFrame) -> DataFrame:
     ignored.  The latest ``labeled_at`` wins; at equal times the smallest label wins, so
     identical resubmissions count once.
     """
-    clean = labels.select(
-        F.col("row_id").alias("post_id"),
-        "annotator",
-        F.lower(F.trim(F.col("label"))).alias("label"),
-        "labeled_at",
-    ).filter(F.col("label").isin(*VALID_LABELS))
+    clean = (
+        labels.select(
+            F.col("row_id").alias("post_id"),
+            "annotator",
+            F.lower(F.trim(F.col("label"))).alias("label"),
+            "labeled_at",
+        )
+        .filter(F.col("label").isin(*VALID_LABELS))
+        # Partitioned by post once: the per-annotator and the per-post aggregation both
+        # reuse it, so the judgements are shuffled a single time.
+        .repartition("post_id")
+    )
     # On a time tie prefer the smallest label: negative < neutral < positive.
     preference = F.when(F.col("label") == "negative", 3).when(F.col("label") == "neutral", 2).otherwise(1)
     return clean.groupBy("post_id", "annotator").agg(

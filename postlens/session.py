@@ -55,11 +55,13 @@ def checkpoint_partitioned(df, key: str, num_partitions: int | None = None):
     partitions.  The materialising job runs with adaptive execution switched off for the
     duration of the call: an adaptive plan does not report its partitioning before it
     has run, and the checkpoint would otherwise forget it.  The partition count is
-    ``num_partitions`` or ``spark.sql.shuffle.partitions``.
+    ``num_partitions``, or the larger of ``spark.sql.shuffle.partitions`` and the input's
+    number of scan splits, so partitions stay about the size of an input split however
+    large the input grows.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     previous = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
