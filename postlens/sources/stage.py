@@ -45,10 +45,12 @@ def write_brand_partitions(df: DataFrame, path: str, replace_all: bool = False,
 
     By default only the brands present in ``df`` are replaced and every other stored
     brand stays as it is (dynamic partition overwrite); ``replace_all`` replaces the whole
-    table.  Rows are clustered by brand before writing so each task writes few files.
+    table.  Rows are clustered by brand with a rebalance, so each task writes few files,
+    and adaptive execution splits the partition of a brand holding a large share of all
+    rows into several tasks instead of one.
     """
     cols = ["brand", *extra_partitions]
-    writer = df.repartition(*cols).write.mode("overwrite").partitionBy(*cols)
+    writer = df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
     if not replace_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
