@@ -185,17 +185,45 @@ def date_bounds(posts: DataFrame) -> DataFrame:
     return posts.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))
 
 
-def sentiment_by_source(scored: DataFrame) -> DataFrame:
-    """Posts per source (null is its own group) and sentiment, with the share within the source.
+def sentiment_share(scored: DataFrame, by: str) -> DataFrame:
+    """Posts per ``by`` value (null is its own group) and sentiment, with the share within it.
 
-    The counts are pre-aggregated before any window, so a board holding a large part of
+    The counts are pre-aggregated before any window, so a value holding a large part of
     all posts costs one partial aggregate, not one large task.
     """
-    counts = scored.groupBy("source", "sentiment").agg(F.count(F.lit(1)).alias("posts"))
-    w = Window.partitionBy("source")
+    counts = scored.groupBy(by, "sentiment").agg(F.count(F.lit(1)).alias("posts"))
+    w = Window.partitionBy(by)
     return counts.withColumn("share", F.col("posts") / F.sum("posts").over(w))
 
 
+def sentiment_by_source(scored: DataFrame) -> DataFrame:
+    """Posts per board and sentiment, with the share within the board."""
+    return sentiment_share(scored, "source")
+
+
+def topic_sentiment(scored: DataFrame, topics=None, by=("brand",)) -> DataFrame:
+    """Posts per ``by`` group, topic and sentiment: which topics carry which sentiment.
+
+    A post counts once for every topic it discusses; posts without topics add nothing.
+    """
+    topics = list(topics) if topics is not None else topic_columns(scored)
+    names = F.array(*[F.when(F.col(t) > 0, F.lit(t)) for t in topics])
+    exploded = scored.select(*by, "sentiment", F.explode(F.filter(names, lambda x: x.isNotNull())).alias("topic"))
+    return exploded.groupBy(*by, "topic", "sentiment").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def mention_sentiment(scored: DataFrame) -> DataFrame:
+    """Posts per mentioned canonical brand and sentiment, from the posts' brand tags.
+
+    A post mentioning a brand several times counts once for it.
+    """
+    mentioned = F.filter(F.array_distinct("tags"), lambda t: t.startswith("TAG_BRAND_"))
+    exploded = scored.select("sentiment", F.explode(mentioned).alias("tag"))
+    return exploded.groupBy(F.expr("substring(tag, 11)").alias("mentioned"), "sentiment").agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+
+
 def sentiment_report(scored: DataFrame, filters: ReportFilters = ReportFilters()) -> dict[str, DataFrame]:
     """Every dashboard result for one set of filters, as named DataFrames.
 

@@ -90,3 +90,29 @@ def test_facets_and_sentiment_values(scored):
     assert facets == {("source", "s1"): 1, ("source", "s2"): 2, ("brand", "ozon"): 1, ("brand", "wb"): 2}
     values = [(r.sentiment, r.ord) for r in report.sentiment_values(scored).orderBy("ord").collect()]
     assert values == [("positive", 1), ("negative", 2), ("neutral", 3)]
+
+
+def test_topic_sentiment_counts_each_topic_of_a_post(scored):
+    rows = {(r.brand, r.topic, r.sentiment): r.posts for r in report.topic_sentiment(scored).collect()}
+    assert rows == {
+        ("ozon", "TOPIC_PRICING", "positive"): 1,
+        ("wb", "TOPIC_DELIVERY_TIME", "negative"): 1,
+        ("wb", "TOPIC_PRICING", "positive"): 1,
+        ("wb", "TOPIC_DELIVERY_TIME", "positive"): 1,
+    }
+
+
+def test_mention_sentiment_counts_a_post_once_per_brand(spark):
+    df = spark.createDataFrame(
+        [("positive", ["TAG_BRAND_OZON", "TAG_SLANG_POS", "TAG_BRAND_OZON"]), ("negative", ["TAG_BRAND_OZON"]), ("neutral", [])],
+        "sentiment string, tags array<string>",
+    )
+    rows = sorted(tuple(r) for r in report.mention_sentiment(df).collect())
+    assert rows == [("OZON", "negative", 1), ("OZON", "positive", 1)]
+
+
+def test_sentiment_share_sums_to_one_per_group(scored):
+    shares = {}
+    for r in report.sentiment_share(scored, "brand").collect():
+        shares[r.brand] = shares.get(r.brand, 0) + r.share
+    assert all(abs(v - 1) < 1e-12 for v in shares.values())
