@@ -78,7 +78,7 @@ def annotate_posts(
     text_col: str = "combined_text",
     parse: DataFrame | None = None,
     broadcast_lemmas: bool | None = None,
-    materialize: bool = True,
+    materialize: bool | None = None,
 ) -> DataFrame:
     """Add ``processed_text, n_lemmas, tags, topics, tags_str, topics_str`` to every post.
 
@@ -86,12 +86,16 @@ def annotate_posts(
     (``negation_parse`` rows) negation follows the supplied dependency heads; otherwise a
     negator negates the next token when it is a word.
 
-    With ``materialize`` (the default) the post-partitioned posts are checkpointed in the
-    shared checkpoint folder: the text is shuffled once, both the token branch and the
-    join back read the stored partitions with their known partitioning, and a lost
-    executor re-reads them instead of recomputing the scan and the shuffle.  Small inputs
-    (a streaming micro-batch) can skip it at the price of a second exchange.
+    With ``materialize`` the post-partitioned posts are checkpointed in the shared
+    checkpoint folder: the text is shuffled once, both the token branch and the join back
+    read the stored partitions with their known partitioning, and a lost executor
+    re-reads them instead of recomputing the scan and the shuffle.  Without it the text
+    is exchanged twice, which is cheaper for inputs that fit in one wave of tasks.  By
+    default posts are materialised when their scan has more splits than the cluster runs
+    at once.
     """
+    if materialize is None:
+        materialize = posts.rdd.getNumPartitions() > posts.sparkSession.sparkContext.defaultParallelism
     if materialize:
         by_post = checkpoint_partitioned(posts, "post_id")
     else:

@@ -108,24 +108,25 @@ def surface_features(tokens: DataFrame, profile: Profile) -> DataFrame:
     """Hash signs, brand aliases, stop words, length and elongation, on the surface form.
 
     Adds ``is_hash``, ``brand`` (canonical name or null), ``kept`` (the token reaches
-    lemmatisation), ``normalized`` and ``elongated``.
+    lemmatisation), ``normalized`` and ``elongated``, all in one projection.
     """
     word = F.col("word")
     bmap = string_map(profile.brands)
     aliases = [a for a, _ in profile.brands]
+    is_hash = word == F.lit("#")
+    is_alias = word.isin(*aliases) if aliases else F.lit(False)
     # The hash-set test keeps the map lookup off the vast majority of tokens.
-    brand = F.when(word.isin(*aliases), F.try_element_at(bmap, word)) if bmap is not None else F.lit(None).cast("string")
+    brand = F.when(~is_hash & is_alias, F.try_element_at(bmap, word)) if bmap is not None else F.lit(None).cast("string")
     stop = word.isin(*profile.stopwords) if profile.stopwords else F.lit(False)
-    is_hash = word == F.lit("#")
-    return (
-        tokens.withColumn("is_hash", is_hash)
-        .withColumn("brand", F.when(~is_hash, brand))
-        .withColumn(
-            "kept",
-            ~F.col("is_hash") & F.col("brand").isNull() & ~stop & (F.char_length(word) >= profile.min_token_length),
-        )
-        .withColumn("normalized", F.when(F.col("kept"), collapse_elongation(word)))
-        .withColumn("elongated", F.col("kept") & (F.col("normalized") != word))
+    kept = ~is_hash & ~is_alias & ~stop & (F.char_length(word) >= profile.min_token_length)
+    collapsed = collapse_elongation(word)
+    return tokens.select(
+        "*",
+        is_hash.alias("is_hash"),
+        brand.alias("brand"),
+        kept.alias("kept"),
+        F.when(kept, collapsed).alias("normalized"),
+        (kept & (collapsed != word)).alias("elongated"),
     )
 
 
@@ -160,9 +161,8 @@ def lemmatize(tokens: DataFrame, lemmas: DataFrame, broadcast: bool | None = Non
             (salted["normalized"] == table["lk_word"]) & (salted["lk_salt"] == table["lk_salt"]),
             "left",
         ).drop(table["lk_salt"]).drop("lk_salt")
-    return joined.withColumn(
-        "lemma", F.when(F.col("kept"), F.coalesce(F.col("lk_lemma"), F.col("normalized")))
-    ).drop("lk_word", "lk_lemma")
+    lemma = F.when(F.col("kept"), F.coalesce(F.col("lk_lemma"), F.col("normalized"))).alias("lemma")
+    return joined.select(*[c for c in joined.columns if c not in ("lk_word", "lk_lemma")], lemma)
 
 
 def topic_mask(final: Column, profile: Profile) -> Column:
@@ -205,17 +205,16 @@ def lexicon_features(tokens: DataFrame, profile: Profile) -> DataFrame:
         F.when(F.col("slang") == "pos", F.lit("TAG_SLANG_POS")).when(F.col("slang") == "neg", F.lit("TAG_SLANG_NEG")),
         F.when(F.col("profane"), F.lit("TAG_PROFANITY")),
     )
-    return (
-        tokens.withColumn("final", final)
-        .withColumn(
-            "slang",
-            F.when(F.col("kept") & F.coalesce(slang_pos, F.lit(False)), F.lit("pos")).when(
-                F.col("kept") & F.coalesce(slang_neg, F.lit(False)), F.lit("neg")
-            ),
-        )
-        .withColumn("profane", F.col("kept") & F.coalesce(profane, F.lit(False)))
-        .withColumn("tags", F.when(tag_string != "", tag_string))
-        .withColumn("topic_mask", F.when(F.col("kept"), topic_mask(f, profile)).otherwise(F.lit(0).cast("long")))
+    slang = F.when(F.col("kept") & F.coalesce(slang_pos, F.lit(False)), F.lit("pos")).when(
+        F.col("kept") & F.coalesce(slang_neg, F.lit(False)), F.lit("neg")
+    )
+    profane_flag = F.col("kept") & F.coalesce(profane, F.lit(False))
+    with_final = tokens.select("*", final.alias("final"))
+    with_lexicon = with_final.select("*", slang.alias("slang"), profane_flag.alias("profane"))
+    return with_lexicon.select(
+        "*",
+        F.when(tag_string != "", tag_string).alias("tags"),
+        F.when(F.col("kept"), topic_mask(f, profile)).otherwise(F.lit(0).cast("long")).alias("topic_mask"),
     )
 
 

@@ -163,23 +163,21 @@ def ingest_posts(
         for f in raw.schema.fields
         if isinstance(f.dataType, T.StringType) and f.name not in (file_col,)
     ]
+    fields = [f.name for f in raw.schema.fields if f.name != "brand"]
     cleaned = raw.select(
-        *[
-            null_if_missing(F.col(f.name)).alias(f.name) if f.name in string_cols else F.col(f.name)
-            for f in raw.schema.fields
-            if f.name != "brand"
-        ]
+        *[null_if_missing(F.col(c)).alias(c) if c in string_cols else F.col(c) for c in fields]
     )
-    out = (
-        cleaned.withColumn("post_id", F.col(id_col).cast("long"))
-        .withColumn("brand", brand_from_path(F.col(file_col), prefix, suffix))
-        .withColumnRenamed("date", "date_text")
-        .withColumn("date", parse_date_utc(F.col("date_text")))
-        .withColumn("combined_text", combine_text(F.col("title"), F.col("post_text")))
-    )
-    lead = ["post_id", "brand", "date", "title", "post_text", "source", "combined_text"]
-    rest = [c for c in out.columns if c not in lead]
-    return out.select(*lead, *rest)
+    lead = {
+        "post_id": F.col(id_col).cast("long"),
+        "brand": brand_from_path(F.col(file_col), prefix, suffix),
+        "date": parse_date_utc(F.col("date")),
+        "title": F.col("title"),
+        "post_text": F.col("post_text"),
+        "source": F.col("source"),
+        "combined_text": combine_text(F.col("title"), F.col("post_text")),
+    }
+    rest = [F.col(c).alias("date_text") if c == "date" else F.col(c) for c in fields if c not in lead or c == "date"]
+    return cleaned.select(*[e.alias(k) for k, e in lead.items()], *rest)
 
 
 def unparseable_dates(posts: DataFrame) -> DataFrame:

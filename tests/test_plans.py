@@ -27,7 +27,7 @@ def _posts(spark):
 
 
 def test_annotation_runs_without_python_and_one_text_shuffle(spark):
-    out = annotate_posts(_posts(spark), golden_profile(), lemmas_df(spark))
+    out = annotate_posts(_posts(spark), golden_profile(), lemmas_df(spark), materialize=True)
     text = plan(out)
     assert not any(node in text for node in PYTHON_NODES)
     assert "BroadcastHashJoin" in text
@@ -37,6 +37,12 @@ def test_annotation_runs_without_python_and_one_text_shuffle(spark):
     assert len(remaining) == 1 and "word" in remaining[0]
 
 
+def test_small_inputs_skip_the_checkpoint(spark):
+    out = annotate_posts(_posts(spark).coalesce(1), golden_profile(), lemmas_df(spark))
+    # Without the stored copy both branches exchange the posts on post_id.
+    assert len([e for e in exchanges(plan(out)) if "post_id" in e]) == 2
+
+
 def test_consensus_shuffles_judgements_once(spark):
     rows = [(1, "a", "Positive ", dt.datetime(2024, 1, 1)), (1, "b", "neutral", dt.datetime(2024, 1, 2))]
     df = spark.createDataFrame(rows, "row_id long, annotator string, label string, labeled_at timestamp_ntz")
