@@ -10,7 +10,7 @@ joined as a DataFrame (see ``postlens.operators.tokens.lemmatize``).
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -68,7 +68,6 @@ class Profile:
     min_token_length: int = 3
     alpha: float = 0.8
     beta: float = 0.2
-    extras: dict = field(default_factory=dict, compare=False)
 
     # ------------------------------------------------------------------ patterns
     @property
@@ -91,16 +90,6 @@ class Profile:
     def brand_map(self) -> dict[str, str]:
         return dict(self.brands)
 
-    def topic_index_map(self) -> dict[str, list[int]]:
-        """Keyword -> indices (0-based, in topic order) of the topics it signals."""
-        index = {name: i for i, name in enumerate(self.topics)}
-        out: dict[str, list[int]] = {}
-        for term, topic in self.topic_terms:
-            out.setdefault(term, [])
-            if index[topic] not in out[term]:
-                out[term].append(index[topic])
-        return {k: sorted(v) for k, v in out.items()}
-
     # ------------------------------------------------------------------ builders
     @classmethod
     def from_rows(cls, rows, letters: str = RUSSIAN_LETTERS, **overrides) -> "Profile":

@@ -37,16 +37,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/postlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame.
-
-    Used between the heavy stages of a job so that a lost executor re-reads stored
-    partitions instead of recomputing the whole text pipeline.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def checkpoint_partitioned(df, key: str, num_partitions: int | None = None):
     """Hash-partition ``df`` on ``key`` once, store it in the checkpoint folder, reload it.
 
