@@ -72,3 +72,17 @@ def winning_score(label, s_neg, s_neu, s_pos) -> Column:
         .when(label == "neutral", _col(s_neu))
         .otherwise(_col(s_neg))
     )
+
+
+def named_probabilities(values, label_order) -> Column:
+    """Struct ``(negative, neutral, positive)`` from a model's output array.
+
+    ``label_order`` names the array positions as the model emits them (for example
+    ``("neutral", "positive", "negative")``), so the probabilities are always read by
+    label and a model's own class order can never permute the sentiments.
+    """
+    order = list(label_order)
+    if sorted(order) != sorted(LABELS):
+        raise ValueError(f"label_order must name {LABELS} once each, got {order}")
+    values = _col(values)
+    return F.struct(*[F.get(values, order.index(name)).cast("double").alias(name) for name in LABELS])

@@ -73,3 +73,13 @@ def test_scores_sum_to_one_and_label_is_top(spark, rows):
         assert r.sn + r.su + r.sp == pytest.approx(1.0)
         top = max(r.sn, r.su, r.sp)
         assert {"negative": r.sn, "neutral": r.su, "positive": r.sp}[r.label] == top
+
+
+def test_named_probabilities_follow_the_label_order(spark):
+    from postlens.functions.scoring import named_probabilities
+
+    df = spark.createDataFrame([([0.1, 0.7, 0.2],)], "p array<double>")
+    got = df.select(named_probabilities("p", ("neutral", "positive", "negative")).alias("s")).first().s
+    assert (got.negative, got.neutral, got.positive) == (0.2, 0.1, 0.7)
+    with pytest.raises(ValueError):
+        named_probabilities("p", ("neutral", "positive"))
