@@ -81,3 +81,23 @@ def test_running_counts_match_batch(spark, scratch):
     got = {(r.brand, r.sentiment): r.posts for r in spark.read.parquet(result).collect()}
     assert sum(got.values()) == len(RECORDS)
     assert got[("ozon", "positive")] == 3
+
+
+def test_replayed_batch_replaces_its_own_output(spark, scratch):
+    inbox, table, ckpt = f"{scratch}/inbox", f"{scratch}/table", f"{scratch}/ckpt"
+    prof, lemmas = golden_profile(), lemmas_df(spark)
+    _deliver(f"{inbox}/a", "records.csv", RECORDS[:3])
+    _deliver(f"{inbox}/b", "records.csv", RECORDS[3:])
+    incremental.run_incremental_preprocess(spark, inbox, table, ckpt, prof, lemmas)
+    before = sorted(tuple(r) for r in read_stage_table(spark, table, partition_cols=("brand", "ingest_batch")).select("post_id", "processed_text").collect())
+    # Forget that the last micro-batch committed, as after a crash between its write and
+    # its commit: the restarted query runs that batch again.
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    incremental.run_incremental_preprocess(spark, inbox, table, ckpt, prof, lemmas)
+    after = sorted(tuple(r) for r in read_stage_table(spark, table, partition_cols=("brand", "ingest_batch")).select("post_id", "processed_text").collect())
+    assert after == before
+    assert len(after) == len(RECORDS)
