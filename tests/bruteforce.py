@@ -1,5 +1,5 @@
-"""A plain-Python annotator written straight from the annotation rules, used as a
-reference for the Spark jobs on the stored tables."""
+"""A plain-Python annotator written straight from the annotation rules; the Spark jobs
+are compared with it over whole stored tables."""
 
 import re
 

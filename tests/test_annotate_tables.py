@@ -1,4 +1,4 @@
-"""The Spark annotation jobs against the plain-Python reference, over whole stored tables."""
+"""The Spark annotation jobs against the plain-Python annotator, over whole stored tables."""
 
 import pytest
 
@@ -30,7 +30,7 @@ def _expected(folder, letters="а-яё", parsed=False):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_annotate_text_matches_reference(spark, data_root, folder):
+def test_annotate_text_matches_plain_python(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     got = {r.post_id: (r.processed_text, r.tags_str, r.topics_str) for r in jobs.annotate_text(spark, d).collect()}
     want = _expected(d)
@@ -40,7 +40,7 @@ def test_annotate_text_matches_reference(spark, data_root, folder):
     assert any(t for _, t, _ in got.values()) and any(not t for _, t, _ in got.values())
 
 
-def test_wide_profile_matches_reference(spark, data_root):
+def test_wide_profile_matches_plain_python(spark, data_root):
     d = f"{data_root}/sf0.01"
     got = {r.post_id: (r.processed_text, r.tags_str, r.topics_str) for r in jobs.annotate_text_wide_profile(spark, d).collect()}
     want = _expected(d, letters=WIDE_LETTERS)
@@ -48,7 +48,7 @@ def test_wide_profile_matches_reference(spark, data_root):
     assert not bad, bad[:3]
 
 
-def test_parsed_negation_matches_reference(spark, data_root):
+def test_parsed_negation_matches_plain_python(spark, data_root):
     d = f"{data_root}/sf0.01"
     got = {r.post_id: (r.processed_text, r.tags_str, r.topics_str) for r in jobs.annotate_text_parsed_negation(spark, d).collect()}
     want = _expected(d, parsed=True)
