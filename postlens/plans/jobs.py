@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postlens.functions import dates as date_fns
 from postlens.functions import tags as tag_fns
 from postlens.functions import text as text_fns
-from postlens.functions.scoring import count_tags_in, sentiment_label
+from postlens.functions.scoring import count_tags_in
 from postlens.operators import checks, classifier, dedupe, labels, sketches, tokens
 from postlens.plans import report
 from postlens.plans.preprocess import preprocess_posts

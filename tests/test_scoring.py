@@ -5,7 +5,6 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from postlens.functions.scoring import fuse_scores, round4, sentiment_label, softmax3, winning_score
 
