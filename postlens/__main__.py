@@ -59,7 +59,7 @@ def main(argv=None) -> None:
         getattr(jobs, args.job)(spark, args.tables_dir).write.mode("overwrite").parquet(args.out)
     elif args.command == "preprocess":
         result = run_preprocess(
-            read_post_files(spark, args.posts_root),
+            read_post_files(spark, args.posts_root, line_numbers=False),
             read_table(spark, args.tables_dir, "lexicon"),
             read_table(spark, args.tables_dir, "lemmas"),
             args.out,

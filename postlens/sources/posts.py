@@ -88,6 +88,7 @@ def read_post_files(
     root: str,
     name_glob: str = POST_FILE_GLOB,
     types: dict | None = None,
+    line_numbers: bool = True,
 ) -> DataFrame:
     """Read every post file below ``root`` whose name matches ``name_glob``.
 
@@ -99,7 +100,9 @@ def read_post_files(
 
     A glob matching no file is an error.  Multi-line CSV cannot be split, so each file is
     read by one task; ``line_no`` is derived from the scan order inside that task and a
-    tiny per-file minimum, with no shuffle of the records.
+    tiny per-file minimum, with no shuffle of the records, but it costs a second pass
+    over the files: jobs that key records by their delivery number pass
+    ``line_numbers=False`` and get ``line_no`` as null.
     """
     types = {**DELIVERY_TYPES, **(types or {})}
     options = {
@@ -128,10 +131,13 @@ def read_post_files(
         F.regexp_extract(decoded_file_path(), _quote(root_key + "/") + "(.*)$", 1).alias("file_name"),
         F.monotonically_increasing_id().alias("_scan_id"),
     )
-    first = scanned.groupBy("file_name").agg(F.min("_scan_id").alias("_first_id"))
-    with_lines = scanned.join(first, "file_name").withColumn(
-        "line_no", (F.col("_scan_id") - F.col("_first_id") + 1).cast("long")
-    )
+    if line_numbers:
+        first = scanned.groupBy("file_name").agg(F.min("_scan_id").alias("_first_id"))
+        with_lines = scanned.join(first, "file_name").withColumn(
+            "line_no", (F.col("_scan_id") - F.col("_first_id") + 1).cast("long")
+        )
+    else:
+        with_lines = scanned.withColumn("line_no", F.lit(None).cast("long"))
     typed = [
         F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
         for c in header

@@ -91,3 +91,14 @@ def test_csv_files_round_trip(spark, scratch):
 def test_glob_matching_no_file_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         read_post_files(spark, scratch, name_glob="forum_posts_*.csv")
+
+
+def test_reading_without_line_numbers_keeps_every_record(spark, scratch):
+    path = os.path.join(scratch, "d", "forum_posts_a.csv")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        w = csv.writer(f, quoting=csv.QUOTE_ALL, lineterminator="\n")
+        w.writerow(["row_id", "title"])
+        w.writerows([["1", "a\nb"], ["2", "c"]])
+    df = read_post_files(spark, scratch, line_numbers=False)
+    assert sorted((r.row_id, r.title, r.line_no) for r in df.collect()) == [(1, "a\nb", None), (2, "c", None)]
