@@ -40,9 +40,15 @@ def _col(c) -> Column:
 
 
 def null_if_missing(c, markers=MISSING_MARKERS) -> Column:
-    """Null when the value is exactly one of the missing markers, else the value unchanged."""
+    """Null when the value is exactly one of the missing markers, else the value unchanged.
+
+    The byte-length guard (constant time) keeps long texts out of the set lookup, which
+    would otherwise hash every post body.
+    """
     c = _col(c)
-    return F.when(c.isin(*markers), F.lit(None).cast("string")).otherwise(c)
+    longest = max(len(m.encode("utf-8")) for m in markers)
+    is_marker = (F.octet_length(c) <= longest) & c.isin(*markers)
+    return F.when(is_marker, F.lit(None).cast("string")).otherwise(c)
 
 
 def combine_text(title, body) -> Column:
