@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import code_point_length
+from postlens.session import shared_dir
 
 SENTIMENTS = ("positive", "neutral", "negative")
 PREVIEW_ROWS = 100
@@ -159,6 +160,27 @@ def preview(filtered: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return filtered.orderBy("post_id").limit(rows).select("post_id", "date", "sentiment", "combined_text")
 
 
+def positions_within(df: DataFrame, group: str, value: str, name: str = "ord") -> DataFrame:
+    """Add the 1-based position of ``value`` within its ``group``, ascending.
+
+    Rows must be unique on ``(group, value)``.  No group is ranked in one task: the rows
+    are range-partitioned and sorted, stored in the checkpoint folder so partition
+    numbers stay fixed, counted per partition and group (a table of partitions x groups),
+    and each row's position is the rows of its group in earlier partitions plus its
+    place in its own partition.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    stored = df.repartitionByRange(group, value).sortWithinPartitions(group, value).checkpoint(eager=True)
+    scanned = stored.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    per_part = scanned.groupBy("_part", group).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    joined = scanned.join(F.broadcast(offsets.select("_part", group, "_first", "_offset")), ["_part", group])
+    position = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
+    return joined.select(*df.columns, position.alias(name))
+
+
 def facet_values(posts: DataFrame) -> DataFrame:
     """Distinct non-null sources and brands with their 1-based position in code-point order."""
     facets = posts.select(
@@ -170,8 +192,7 @@ def facet_values(posts: DataFrame) -> DataFrame:
         ).alias("f")
     ).select("f.facet", "f.value")
     distinct = facets.filter(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("facet").orderBy("value")
-    return distinct.withColumn("ord", F.row_number().over(w).cast("int"))
+    return positions_within(distinct, "facet", "value")
 
 
 def sentiment_values(scored: DataFrame) -> DataFrame:

@@ -116,3 +116,15 @@ def test_sentiment_share_sums_to_one_per_group(scored):
     for r in report.sentiment_share(scored, "brand").collect():
         shares[r.brand] = shares.get(r.brand, 0) + r.share
     assert all(abs(v - 1) < 1e-12 for v in shares.values())
+
+
+def test_positions_within_groups_span_partitions(spark):
+    # Made-up facet values spread over several range partitions.
+    values = [("a", f"v{i:04d}") for i in range(0, 900, 3)] + [("b", f"w{i:03d}") for i in range(57)]
+    df = spark.createDataFrame(values, "facet string, value string").repartition(5)
+    got = {(r.facet, r.value): r.ord for r in report.positions_within(df, "facet", "value").collect()}
+    want = {}
+    for facet in ("a", "b"):
+        for i, v in enumerate(sorted(v for f, v in values if f == facet)):
+            want[(facet, v)] = i + 1
+    assert got == want
