@@ -80,7 +80,7 @@ def train_classifier(
     cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, minDF=min_df).fit(data)
     vectors = cv.transform(data)
     lr = LogisticRegression(
-        featuresCol="features", labelCol="y", family="multinomial", regParam=reg_param, maxIter=200
+        featuresCol="features", labelCol="y", family="multinomial", regParam=reg_param, maxIter=100
     ).fit(vectors)
     coef = lr.coefficientMatrix.toArray()  # (classes, vocabulary)
     classes = coef.shape[0]
