@@ -128,3 +128,13 @@ def test_positions_within_groups_span_partitions(spark):
         for i, v in enumerate(sorted(v for f, v in values if f == facet)):
             want[(facet, v)] = i + 1
     assert got == want
+
+
+def test_report_rows_hold_every_section(scored):
+    rows = report.report_rows(report.sentiment_report(scored, ReportFilters())).collect()
+    sections = {r.section for r in rows}
+    assert sections == {"kpi", "sentiment", "trend", "topic"}
+    kpi = {r.item: r.value for r in rows if r.section == "kpi"}
+    assert kpi["posts"] == 5 and kpi["avg_length"] == 8
+    assert sum(r.value for r in rows if r.section == "sentiment") == 5
+    assert sum(r.value for r in rows if r.section == "trend") == 4
