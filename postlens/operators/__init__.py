@@ -1 +1 @@
-"""operators"""
+"""DataFrame operators: tokens and annotation, labels, classifiers, sketches, profile checks, dedupe."""

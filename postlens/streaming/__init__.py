@@ -1 +1 @@
-"""streaming"""
+"""Incremental processing of arriving post files with Structured Streaming."""
