@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.session import shared_dir
 from postlens.sources.tables import read_table
 
 CELLS = 1 << 16
@@ -57,30 +56,25 @@ def assign_cells(cells: np.ndarray, loads: np.ndarray, shards: int, nodes: int,
 
 
 def shard_documents(docs: DataFrame, shards: int, nodes: int = 64, slack: float = 0.0001) -> DataFrame:
-    """``doc_id, size, text_crc32, shard, slot`` of every row of ``docs``.
+    """Add ``size``, ``text_crc32``, ``shard`` and ``slot`` to every row of ``docs``.
 
     ``size`` is the text's length in bytes plus a fixed part for the row. ``slot`` numbers the rows
     of a shard from 0 without gaps. A null text counts as empty. Rows with the same ``doc_id`` and
     text share a cell and follow each other; those without ``doc_id`` are spread by their text.
-    Other columns are ignored.
+    Columns of ``docs`` with the names of the new ones are replaced.
     """
-    shared_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-    )
-    rows = rows.withColumn("cell", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(CELLS)).cast("int")).checkpoint()
-    loads = rows.groupBy("cell").agg(F.sum("size").alias("load"), F.count("*").alias("n")).toPandas().sort_values("cell")
-    loads["shard"] = assign_cells(loads.cell.to_numpy(), loads.load.to_numpy(), shards, nodes, slack) if len(loads) else []
+    rows = docs.withColumns(
+        {"size": (F.octet_length(text) + ROW_BYTES).cast("long"), "text_crc32": F.crc32(text)}
+    ).withColumn("_cell", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(CELLS)).cast("int"))
+    loads = rows.groupBy("_cell").agg(F.sum("size").alias("load"), F.count("*").alias("n")).toPandas().sort_values("_cell")
+    loads["shard"] = assign_cells(loads._cell.to_numpy(), loads.load.to_numpy(), shards, nodes, slack) if len(loads) else []
     loads["first"] = loads.groupby("shard").n.cumsum() - loads.n
-    table = [tuple(map(int, row)) for row in loads[["cell", "shard", "first"]].itertuples(index=False)]
-    homes = docs.sparkSession.createDataFrame(table, "cell int, shard int, first long")
-    place = F.row_number().over(Window.partitionBy("cell").orderBy("doc_id", "text_crc32")) - 1
-    return rows.withColumn("place", place).join(homes, "cell").select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("place")).alias("slot")
-    )
+    table = [tuple(map(int, row)) for row in loads[["_cell", "shard", "first"]].itertuples(index=False)]
+    homes = F.broadcast(docs.sparkSession.createDataFrame(table, "_cell int, shard int, _first long"))  # a row per cell
+    place = F.row_number().over(Window.partitionBy("_cell").orderBy("doc_id", "text_crc32")) - 1
+    rows = rows.drop("shard", "slot").withColumn("_place", place).join(homes, "_cell")
+    return rows.withColumn("slot", F.col("_first") + F.col("_place")).drop("_cell", "_first", "_place")
 
 
 def shards_of_equal_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,6 +118,17 @@ def score_quality(docs: DataFrame, voters: QualityVoters) -> DataFrame:
     return docs.mapInArrow(score, "doc_id long, quality_score double")
 
 
+def keep_good(docs: DataFrame, voters: QualityVoters, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns included, whose quality score is at least ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(voters)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in word_chunks(batches):
+            yield chunk.rows.filter(pa.array(shared.value.scores(text_features(chunk)) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned without the third of the documents marked as held out."""
     docs = read_table(spark, tables_dir, "documents")
