@@ -7,7 +7,9 @@ The join finds every pair of documents whose shingle sets overlap by at least a
    parts, three to a section; with more than ``k / 2`` sections, some section holds at most
    one difference, so two of its three parts are equal in both sets. Every pair of parts of
    every section is therefore one signature, and similar sets share at least one.
-2. *Candidate groups*. Documents that share a signature are chained together.
+2. *Candidate groups*. Documents that share a signature are chained together. Texts that only have
+   a passage in common can chain up to large groups; those are taken apart by the rarest shingles
+   of each document, of which similar sets also share at least one.
 3. *Check*. The documents of a group are compared exactly, inside tasks. Only the links that
    join two classes leave a task, never all pairs. A large group is cut into blocks, and every
    pair of blocks is one task, so no task grows with the group.
@@ -22,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.components import connected_components
@@ -33,6 +35,8 @@ from postlens.sources.tables import read_table
 # A task compares at most about two blocks; a block has about so many shingles or documents.
 BLOCK_SHINGLES = 1_500_000
 BLOCK_DOCUMENTS = 3_000
+# Groups with more documents are taken apart first.
+LARGE_GROUP = 200
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
@@ -114,12 +118,35 @@ def _signatures_task(length: int, percent: int):
             found = [signatures(s, percent) if len(s := shingle_set(chunk.of(i), length)) else s for i in range(len(chunk))]
             ids = np.repeat(chunk.rows.column("doc_id").to_numpy(zero_copy_only=False), [len(s) for s in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(ids, pa.int64())], ["signature", "doc_id"]
+                [pa.array((np.concatenate(found) >> np.uint64(16)).view(np.int64)), pa.array(ids, pa.int64())],
+                ["signature", "doc_id"],
             )
 
     return sign
 
 
+def _shingles_task(length: int):
+    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in word_chunks(batches, lower=True):
+            found = [shingle_set(chunk.of(i), length) for i in range(len(chunk))]
+            ids = np.repeat(chunk.rows.column("doc_id").to_numpy(), [len(s) for s in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["signature", "doc_id"])
+
+    return shingles
+
+
+def _rarest(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rarest shingles of each document, so many that similar sets share one of them."""
+    held = texts.mapInArrow(_shingles_task(words), "signature long, doc_id long")
+    counts = held.groupBy("signature").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Shingles of one document come first in its order; they match nothing and are only counted.
+    shared = held.join(counts, "signature")
+    order = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("signature"))
+    sizes = texts.select("doc_id", "n_shingles").distinct()
+    shared = shared.withColumn("from_last", F.row_number().over(order)).join(sizes, "doc_id")
+    return shared.where(F.col("from_last") >= F.ceil(F.col("n_shingles") * percent / 100)).select("signature", "doc_id")
+
+
 def _chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link every document to the first one with the same signature; rows come sorted by both."""
     last, head = None, None
@@ -137,6 +164,11 @@ def _chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
+def _chains(signed: DataFrame) -> DataFrame:
+    ordered = signed.repartition("signature").sortWithinPartitions("signature", "doc_id")
+    return ordered.mapInArrow(_chain, "a long, b long").distinct()
+
+
 def link_classes(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the classes of similar sets, at most one fewer than there are sets.
 
@@ -203,30 +235,30 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     members = filled.join(leaders, "set_key").select("doc_id", "leader", "n_shingles").distinct().checkpoint()
 
     signed = docs.mapInArrow(_signatures_task(words, percent), "signature long, doc_id long")
-    chained = signed.repartition("signature").sortWithinPartitions("signature", "doc_id")
-    chained = chained.mapInArrow(_chain, "a long, b long").distinct()
+    chained = _chains(signed)
     of = members.select(F.col("doc_id"), "leader")
     chained = chained.join(of.toDF("a", "leader_a"), "a").join(of.toDF("b", "leader_b"), "b")
     groups = connected_components(chained.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")))
 
-    weights = members.where("doc_id = leader").join(groups.toDF("doc_id", "group"), "doc_id")
-    blocks = weights.groupBy("group").agg(
+    weights = members.where("doc_id = leader").select("doc_id", "n_shingles")
+    texts = docs.join(weights.join(groups.toDF("doc_id", "group"), "doc_id"), "doc_id").checkpoint()
+    large = texts.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") > LARGE_GROUP).select("group")
+    apart = texts.join(large, "group", "left_semi").drop("group")
+    smaller = connected_components(_chains(_rarest(apart, words, percent))).toDF("doc_id", "group")
+    texts = texts.join(large, "group", "left_anti").unionByName(apart.join(smaller, "doc_id"))
+
+    blocks = texts.groupBy("group").agg(
         F.greatest(
             F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS)
         ).cast("int").alias("blocks")
     )
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     placed = (
-        weights.join(blocks, "group")
-        .withColumn("block", block)
+        texts.join(blocks, "group")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    )
-    links = (
-        placed.join(docs, "doc_id")
-        .groupBy("group", "i", "j")
-        .applyInPandas(_compare_task(words, percent), "a long, b long")
+        .select("doc_id", "text", "group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
+    links = placed.groupBy("group", "i", "j").applyInPandas(_compare_task(words, percent), "a long, b long")
     classes = connected_components(links).toDF("leader", "component")
     # The smallest leader of a class is its smallest document, as a leader is the smallest of its set.
     joined = members.join(classes, "leader", "left").select(

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from postlens.llm import jaccard_join
 from postlens.llm.jaccard_join import link_classes, near_duplicate_classes, shingle_set, signatures, similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,6 +57,14 @@ def test_odd_texts_and_chains(make_docs):
     assert result(similar_documents(docs)) == brute(dict(enumerate(rows)), 5, 80)
 
 
+def test_large_groups_are_taken_apart_without_loss(spark, data_root, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LARGE_GROUP", 1)
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 2)
+    folder = f"{data_root}/sf0.01"
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    assert result(near_duplicate_classes(spark, folder)) == brute(texts, 4, 85)
+
+
 def test_empty_table(make_docs):
     assert similar_documents(make_docs([])).count() == 0
 
