@@ -74,24 +74,20 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         if not differences:  # similar means equal here
             found.append(mix(sums[-1:] + np.uint64(band)))
             continue
-        # One section more than needed: a set may then leave out the signatures of one section.
-        sections = differences // 2 + 2
+        # Parts with hardly any shingle are alike in unrelated documents. With twice ``spare`` sections
+        # more than needed, each set may leave out its ``spare`` emptiest: one that counts is in both.
+        needed = differences // 2 + 1
+        spare = 1 + needed // 20
+        sections = needed + 2 * spare
         edges = (np.arange(1, 3 * sections, dtype=np.float64) * (2.0**64 / (3 * sections))).astype(np.uint64)
         at = np.concatenate(([0], np.searchsorted(shingles, edges), [len(shingles)]))
         parts = (sums[at[1:]] - sums[at[:-1]]).reshape(sections, 3)
         counts = np.diff(at).reshape(sections, 3)
         names = np.arange(sections, dtype=np.uint64) * np.uint64(3) + np.uint64(band << 40)
-        chosen = []
+        fullest = np.argsort(-(counts.sum(axis=1) - counts.max(axis=1)), kind="stable")[:-spare]
         for k, (first, second) in enumerate(((0, 1), (0, 2), (1, 2))):
             pair = mix(parts[:, first] + names + np.uint64(k)) + parts[:, second]
-            chosen.append((mix(pair), counts[:, first] + counts[:, second] > 0))
-        values, filled = np.array([c[0] for c in chosen]), np.array([c[1] for c in chosen])
-        # Empty parts are alike in unrelated documents. If one section at most has them, a
-        # similar set also shares a filled signature of another section.
-        if (~filled).any(axis=0).sum() <= 1:
-            found.append(values[filled])
-        else:
-            found.append(values.ravel())
+            found.append(mix(pair[fullest]))
     return np.concatenate(found)
 
 
