@@ -77,7 +77,6 @@ def annotate_posts(
     lemmas: DataFrame,
     text_col: str = "combined_text",
     parse: DataFrame | None = None,
-    broadcast_lemmas: bool | None = None,
     materialize: bool | None = None,
 ) -> DataFrame:
     """Add ``processed_text, n_lemmas, tags, topics, tags_str, topics_str`` to every post.
@@ -107,7 +106,6 @@ def annotate_posts(
         lemmas,
         text_col=text_col,
         heads=heads,
-        broadcast_lemmas=broadcast_lemmas,
     )
     ann = assemble_tokens(features)
     base = by_post.withColumn("_lowered", lowercase(F.col(text_col))).withColumn(

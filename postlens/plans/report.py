@@ -264,32 +264,63 @@ def sentiment_report(scored: DataFrame, filters: ReportFilters = ReportFilters()
     }
 
 
+def default_filters(scored: DataFrame) -> ReportFilters:
+    """The filters a new report starts with: the days from the first to the last post."""
+    first, last = date_bounds(scored).first()
+    return ReportFilters() if first is None else ReportFilters(date_range=(first.date(), last.date()))
+
+
 def report_rows(report: dict[str, DataFrame]) -> DataFrame:
-    """The whole report as one long table ``(section, item, day, value)``.
+    """The whole report as one long table ``(section, item, day, value)``, values as text.
 
-    KPIs, sentiment counts, daily trend and topic ranking become rows; handy for storing
-    one report run or comparing two.
+    The sections ``source``, ``brand``, ``sentiment`` and ``dates`` hold the choices for filters; ``kpi``,
+    ``sentiment_count``, ``trend``, ``topic``, ``preview_text`` and ``preview_sentiment`` the filtered posts.
     """
-    k = report["kpis"]
-    kpi_rows = k.select(
+    none = F.lit(None)
+    one_decimal = [F.format_string("%.1f", F.round(F.col(c) * 100, 1)) for c in ("positive_share", "negative_share")]
+    kpi_values = {"posts": F.col("posts"), "avg_length": F.col("avg_length"), "positive_share": one_decimal[0], "negative_share": one_decimal[1]}
+    kpi = report["kpis"].select(
+        F.explode(F.array(*[_row("kpi", F.lit(k), none, F.when(F.col("posts") > 0, v.cast("string")).when(F.lit(k == "posts"), "0")) for k, v in kpi_values.items()])).alias("r")
+    )
+    bounds = report["date_bounds"].select(
+        F.explode(F.array(*[_row("dates", F.lit(k), F.col(f"{k}_date"), none) for k in ("min", "max")])).alias("r")
+    )
+    previews = report["preview"].select(
         F.explode(
             F.array(
-                *[
-                    F.struct(F.lit(name).alias("item"), F.col(name).cast("double").alias("value"))
-                    for name in ("posts", "avg_length", "positive_share", "negative_share")
-                ]
+                _row("preview_text", F.col("post_id"), F.col("date"), F.col("combined_text")),
+                _row("preview_sentiment", F.col("post_id"), F.col("date"), F.col("sentiment")),
             )
         ).alias("r")
-    ).select(F.lit("kpi").alias("section"), "r.item", F.lit(None).cast("date").alias("day"), "r.value")
-    counts = report["sentiment_counts"].select(
-        F.lit("sentiment").alias("section"), F.col("sentiment").alias("item"), F.lit(None).cast("date").alias("day"),
-        F.col("posts").cast("double").alias("value"),
     )
-    trend = report["daily_trend"].select(
-        F.lit("trend").alias("section"), F.col("sentiment").alias("item"), "day", F.col("posts").cast("double").alias("value")
+    parts = [
+        report["facets"].select(_row(F.col("facet"), F.col("value"), none, none).alias("r")),
+        report["sentiments"].select(_row("sentiment", F.col("sentiment"), none, F.col("ord")).alias("r")),
+        report["sentiment_counts"].select(_row("sentiment_count", F.col("sentiment"), none, F.col("posts")).alias("r")),
+        report["daily_trend"].select(_row("trend", F.col("sentiment"), F.col("day"), F.col("posts")).alias("r")),
+        report["topic_ranking"].select(_row("topic", F.col("topic"), none, F.col("posts")).alias("r")),
+        bounds,
+        previews,
+    ]
+    return reduce(DataFrame.unionByName, parts, kpi).select("r.*")
+
+
+def _row(section, item, day, value) -> Column:
+    section = F.lit(section) if isinstance(section, str) else section
+    return F.struct(
+        section.alias("section"), item.cast("string").alias("item"), day.cast("date").alias("day"), value.cast("string").alias("value")
     )
-    topics = report["topic_ranking"].select(
-        F.lit("topic").alias("section"), F.col("topic").alias("item"), F.lit(None).cast("date").alias("day"),
-        F.col("posts").cast("double").alias("value"),
+
+
+def sentiment_by_board(scored: DataFrame) -> DataFrame:
+    """Posts per board and sentiment, with board names trimmed and in lower case.
+
+    ``variant_posts`` counts those whose stored name is spelt otherwise.  A null source is a board of
+    its own.
+    """
+    space = r"[\s\x{85}\p{Z}]+"
+    board = F.lower(F.regexp_replace("source", rf"\A{space}|{space}\z", ""))
+    named = scored.select(board.alias("board"), "sentiment", "source")
+    return named.groupBy("board", "sentiment").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("source") != F.col("board")).alias("variant_posts")
     )
-    return kpi_rows.unionByName(counts).unionByName(trend).unionByName(topics)

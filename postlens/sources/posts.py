@@ -8,7 +8,9 @@ same shape - into the post table every later stage reads.
 
 from __future__ import annotations
 
+import csv
 import os
+from functools import reduce
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
@@ -83,6 +85,22 @@ def _root_key(root: str) -> str:
     return path.rstrip("/")
 
 
+def _files_by_header(spark: SparkSession, root: str, name_glob: str) -> dict[tuple[str, ...], list[str]]:
+    """The paths of all post files, by the column names in their first line."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
+    try:
+        lines = lines.text(root)
+    except AnalysisException:
+        return {}
+    lines = lines.where("_metadata.file_block_start = 0").select(
+        decoded_file_path().alias("path"), "value", F.monotonically_increasing_id().alias("id")
+    )
+    files: dict[tuple[str, ...], list[str]] = {}
+    for row in lines.groupBy("path").agg(F.min_by("value", "id").alias("line")).orderBy("path").collect():
+        files.setdefault(tuple(next(csv.reader([row.line.lstrip("\ufeff")]))), []).append(row.path)
+    return files
+
+
 def read_post_files(
     spark: SparkSession,
     root: str,
@@ -93,7 +111,8 @@ def read_post_files(
     """Read every post file below ``root`` whose name matches ``name_glob``.
 
     Files are CSV with a header row, quoted fields that may span lines, and doubled
-    quotes inside quotes.  Columns come from the header; known delivery columns get their
+    quotes inside quotes.  Each file is read by its own header and the files are combined by
+    column name; a column that a file lacks is null on its rows.  Known delivery columns get their
     declared types (``DELIVERY_TYPES``) and every other column is kept as a string.
     Field values equal to a missing marker become null.  Adds ``file_name`` (path relative
     to ``root``) and ``line_no`` (record position in its file, from 1).
@@ -114,25 +133,26 @@ def read_post_files(
         "recursiveFileLookup": "true",
         "pathGlobFilter": name_glob,
     }
-    missing = FileNotFoundError(f"no post file matching {name_glob!r} below {root!r}")
-    try:
-        probe = spark.read.options(**options).csv(root)
-    except AnalysisException as e:
-        raise missing from e
-    if not probe.inputFiles():
-        raise missing
-    header = [c for c in probe.columns]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    raw = spark.read.options(**options).schema(schema).csv(root)
-
+    files = _files_by_header(spark, root, name_glob)
+    if not files:
+        raise FileNotFoundError(f"no post file matching {name_glob!r} below {root!r}")
     root_key = _root_key(root)
-    scanned = raw.select(
-        *[null_if_missing(F.col(c), MISSING_MARKERS).alias(c) for c in header],
-        F.regexp_extract(decoded_file_path(), _quote(root_key + "/") + "(.*)$", 1).alias("file_name"),
-        F.monotonically_increasing_id().alias("_scan_id"),
-    )
+    scanned = [
+        spark.read.options(**options)
+        .schema(T.StructType([T.StructField(c, T.StringType()) for c in header]))
+        .csv(paths)
+        .select(
+            *[null_if_missing(F.col(c), MISSING_MARKERS).alias(c) for c in header if c not in ("file_name", "line_no")],
+            F.regexp_extract(decoded_file_path(), _quote(root_key + "/") + "(.*)$", 1).alias("file_name"),
+        )
+        for header, paths in files.items()
+    ]
+    scanned = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scanned)
+    header = [c for c in scanned.columns if c != "file_name"]
     if line_numbers:
-        first = scanned.groupBy("file_name").agg(F.min("_scan_id").alias("_first_id"))
+        scanned = scanned.withColumn("_scan_id", F.monotonically_increasing_id())
+        # One row per file, of files that the driver has listed to read them.
+        first = F.broadcast(scanned.groupBy("file_name").agg(F.min("_scan_id").alias("_first_id")))
         with_lines = scanned.join(first, "file_name").withColumn(
             "line_no", (F.col("_scan_id") - F.col("_first_id") + 1).cast("long")
         )
@@ -141,7 +161,6 @@ def read_post_files(
     typed = [
         F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
         for c in header
-        if c not in ("file_name", "line_no")
     ]
     return with_lines.select("file_name", "line_no", *typed)
 

@@ -51,9 +51,7 @@ def write_brand_partitions(df: DataFrame, path: str, replace_all: bool = False,
     """
     cols = ["brand", *extra_partitions]
     writer = df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
-    if not replace_all:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic").parquet(path)
 
 
 def union_brand_files(

@@ -175,15 +175,16 @@ def run_watermarked_daily_counts(
 
     The event time is the post time.  A day is emitted (appended to the result table)
     when the watermark - the latest post time seen minus ``lateness`` - passes its end;
-    records for a day already closed are dropped, as are records without a date.
+    records for a day already closed are dropped, as are records without a date.  Days are
+    those of the UTC wall clock, whatever the session's time zone.
     """
     stream = scored_stream(spark, scored_path, scored_schema).filter(F.col("date").isNotNull())
     counts = (
-        stream.withColumn("event_time", F.col("date").cast("timestamp"))
+        stream.withColumn("event_time", F.timestamp_seconds(F.lit(0)) + (F.col("date") - F.lit("1970-01-01").cast("timestamp_ntz")))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day").alias("w"), "sentiment")
         .agg(F.count(F.lit(1)).alias("posts"))
-        .select(F.col("w.start").cast("timestamp_ntz").cast("date").alias("day"), "sentiment", "posts")
+        .select(F.date_from_unix_date((F.unix_seconds("w.start") / 86400).cast("int")).alias("day"), "sentiment", "posts")
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:

@@ -64,8 +64,8 @@ def test_no_parse_rows_means_nothing_negated(spark):
 
 def test_shuffled_lemma_join_matches_broadcast(spark):
     posts = spark.createDataFrame([(i, t) for i, t, *_ in CASES], "post_id long, combined_text string")
-    a = annotate_posts(posts, golden_profile(), lemmas_df(spark), broadcast_lemmas=True)
-    b = annotate_posts(posts, golden_profile(), lemmas_df(spark), broadcast_lemmas=False, materialize=False)
+    a = annotate_posts(posts, golden_profile(), lemmas_df(spark))
+    b = annotate_posts(posts, golden_profile(), lemmas_df(spark), materialize=False)
     cols = ["post_id", "processed_text", "tags_str", "topics_str"]
     assert sorted(a.select(cols).collect()) == sorted(b.select(cols).collect())
 

@@ -102,3 +102,22 @@ def test_reading_without_line_numbers_keeps_every_record(spark, scratch):
         w.writerows([["1", "a\nb"], ["2", "c"]])
     df = read_post_files(spark, scratch, line_numbers=False)
     assert sorted((r.row_id, r.title, r.line_no) for r in df.collect()) == [(1, "a\nb", None), (2, "c", None)]
+
+
+def test_files_are_read_by_their_own_headers(spark, scratch):
+    import os
+
+    from postlens.sources.posts import read_post_files
+
+    # Made-up deliveries: reordered, missing and added columns.
+    files = {
+        "a": "row_id,title,post_text\n1,ta,ba\n",
+        "b": 'score,post_text,title,row_id\n+12,"b\nb",tb,2\n',
+        "c": "row_id,post_text\n3,bc\n4,bd\n",
+    }
+    for name, text in files.items():
+        os.makedirs(f"{scratch}/crawl_1", exist_ok=True)
+        with open(f"{scratch}/crawl_1/forum_posts_{name}.csv", "w") as f:
+            f.write(text)
+    rows = {int(r.row_id): (r.title, r.post_text, r.score, r.line_no) for r in read_post_files(spark, scratch).collect()}
+    assert rows == {1: ("ta", "ba", None, 1), 2: ("tb", "b\nb", "+12", 1), 3: (None, "bc", None, 1), 4: (None, "bd", None, 2)}

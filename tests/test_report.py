@@ -133,8 +133,16 @@ def test_positions_within_groups_span_partitions(spark):
 def test_report_rows_hold_every_section(scored):
     rows = report.report_rows(report.sentiment_report(scored, ReportFilters())).collect()
     sections = {r.section for r in rows}
-    assert sections == {"kpi", "sentiment", "trend", "topic"}
+    filters = {"source", "brand", "sentiment", "dates"}
+    assert sections == filters | {"kpi", "sentiment_count", "trend", "topic", "preview_text", "preview_sentiment"}
     kpi = {r.item: r.value for r in rows if r.section == "kpi"}
-    assert kpi["posts"] == 5 and kpi["avg_length"] == 8
-    assert sum(r.value for r in rows if r.section == "sentiment") == 5
-    assert sum(r.value for r in rows if r.section == "trend") == 4
+    assert kpi["posts"] == "5" and kpi["avg_length"] == "8" and kpi["positive_share"].count(".") == 1
+    assert sum(int(r.value) for r in rows if r.section == "sentiment_count") == 5
+    assert sum(int(r.value) for r in rows if r.section == "trend") == 4
+
+
+def test_board_names_are_folded(spark):
+    names = ["Board", " board\n", "board", "\u00a0BOARD", None, " ", "bo ard"]
+    df = spark.createDataFrame([(n, "neutral") for n in names], "source string, sentiment string")
+    got = {r.board: (r.posts, r.variant_posts) for r in report.sentiment_by_board(df).collect()}
+    assert got == {"board": (4, 3), None: (1, 0), "": (1, 1), "bo ard": (1, 0)}
