@@ -32,15 +32,13 @@ BLOCK = 500  # passages searched for at once
 
 @dataclass
 class PassageIndex:
-    """Some passages with their words' rarity and their place in the latent space."""
+    """Some passages and their words in the latent space."""
 
     items: list[int]
     passages: list[np.ndarray]
     words: np.ndarray  # sorted hashes of all words of the passages
-    rarity: np.ndarray
-    directions: np.ndarray  # words to latent directions
+    weighted: np.ndarray  # words to latent directions, rarity included
     latent: np.ndarray  # unit vectors of the passages
-    least: float  # smallest length of a passage's vector
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,8 +114,7 @@ def index_passages(passages: DataFrame, docs: DataFrame, rank: int = 256) -> Pas
     at = [np.unique(_places(p, words)) for p in found]
     latent = np.array([rarity[a] @ directions[a] for a in at])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    least = min(np.linalg.norm(rarity[a]) for a in at)
-    return PassageIndex([i for i, _ in rows], found, words, rarity, directions, latent, float(least))
+    return PassageIndex([i for i, _ in rows], found, words, rarity[:, None] * directions, latent.astype(np.float32))
 
 
 def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
@@ -134,18 +131,27 @@ def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
     return len(first) - open_.bit_count()
 
 
+def window_cosines(words: np.ndarray, index: PassageIndex, cosine: float, steps: int = 512) -> Iterator[tuple[int, np.ndarray]]:
+    """First word and cosines with all passages of every window of a document that is
+    near one, in bounded pieces."""
+    for first in range(0, max(1, len(words) - STEP), steps * STEP):
+        at = _places(words[first : first + (steps + 1) * STEP], index.words)
+        held = np.flatnonzero(at >= 0)
+        if not len(held):
+            continue
+        # Each word is added to its step, and two neighbouring steps make a window.
+        edges = np.searchsorted(held, np.arange(0, len(at), STEP))
+        sums = np.add.reduceat(index.weighted[at[held]], np.minimum(edges, len(held) - 1))
+        sums[np.diff(np.append(edges, len(held))) == 0] = 0
+        windows = sums[:-1] + sums[1:] if len(sums) > 1 else sums
+        cosines = windows @ index.latent.T / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+        for i in np.flatnonzero(cosines.max(axis=1) >= cosine).tolist():
+            yield first + i * STEP, cosines[i]
+
+
 def leaks_in(words: np.ndarray, index: PassageIndex, cosine: float, common: float) -> Iterator[tuple[int, int, float, float]]:
     """(item, first word of the window, cosine, common share) of every leak in one document."""
-    at = _places(words, index.words)
-    weights = np.concatenate(([0], np.cumsum(np.where(at >= 0, index.rarity[at], 0) ** 2, dtype=np.float64)))
-    starts = np.arange(0, max(1, len(words) - WINDOW + STEP), STEP)
-    # Most windows hold too few of the passages' rare words to resemble even the lightest passage.
-    mass = weights[np.minimum(starts + WINDOW, len(words))] - weights[starts]
-    for start in starts[mass >= (common * index.least) ** 2 / 2].tolist():
-        held = np.unique(at[start : start + WINDOW])
-        held = held[held >= 0]
-        vector = index.rarity[held] @ index.directions[held]
-        cosines = index.latent @ vector / max(float(np.linalg.norm(vector)), 1e-9)
+    for start, cosines in window_cosines(words, index, cosine):
         for k in np.flatnonzero(cosines >= cosine).tolist():
             passage = index.passages[k]
             around = words[max(0, start - len(passage)) : start + WINDOW + len(passage)]
