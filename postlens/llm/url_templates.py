@@ -95,7 +95,7 @@ def reject_templates(
         moves = moves.select("host", "merged", "parent")
         tree = tree.join(moves, ["host", "merged"], "left").select(
             "host", "template", "known", "bad", F.coalesce("parent", "merged").alias("merged")
-        )
+        ).checkpoint()  # keeps the plan short
     prior = counts.agg((F.sum("bad") / F.sum("known")).alias("prior"))
     branches = tree.groupBy("host", "merged").agg(F.sum("known").alias("n"), F.sum("bad").alias("b"))
     share = (F.col("b") + prior_pages * F.coalesce("prior", F.lit(0.0))) / (F.col("n") + prior_pages)
