@@ -201,6 +201,18 @@ def link_classes(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in ``wanted``, with few others, without moving ``docs``.
+
+    The ids are marked in a map of 2**26 bits, held in at most 2**20 rows whatever their number.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 26))
+    cell, mark = F.shiftright(bit, 6).alias("cell"), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    marks = wanted.select(cell, mark.alias("mark")).groupBy("cell").agg(F.bit_or("mark").alias("marks"))
+    held = docs.withColumn("cell", cell).withColumn("mark", mark).join(F.broadcast(marks), "cell")
+    return held.where(F.col("marks").bitwiseAND(F.col("mark")) != 0).select(docs.columns)
+
+
 def _compare_task(length: int, percent: int):
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         batch = pa.RecordBatch.from_pandas(group[["doc_id", "text"]].sort_values("doc_id"), preserve_index=False)
@@ -237,7 +249,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     groups = connected_components(chained.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")))
 
     weights = members.where("doc_id = leader").select("doc_id", "n_shingles")
-    texts = docs.join(weights.join(groups.toDF("doc_id", "group"), "doc_id"), "doc_id").checkpoint()
+    candidates = weights.join(groups.toDF("doc_id", "group"), "doc_id").checkpoint()
+    texts = _likely_among(docs, candidates).join(candidates, "doc_id").checkpoint()
     large = texts.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") > LARGE_GROUP).select("group")
     apart = texts.join(large, "group", "left_semi").drop("group")
     smaller = connected_components(_chains(_rarest(apart, words, percent))).toDF("doc_id", "group")
