@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postlens.operators.annotate import annotate_posts, topic_flags
@@ -81,18 +81,16 @@ def run_preprocess(
 
     Only the brands present in ``raw`` are replaced, so re-running over the same input
     gives the same rows and nothing is appended twice.  Returns the profile check summary
-    and the number of records whose date text did not parse.
+    and the number of records of this run whose date text did not parse.
     """
     profile = Profile.from_lexicon(lexicon, **({"letters": letters} if letters else {}))
     problems = check_profile(lexicon, lemmas, profile, strict=strict)
     posts = ingest_posts(raw)
     pre = preprocess_posts(posts, profile, lemmas, parse=parse)
-    write_brand_partitions(pre, out_path)
-    bad_dates = (
-        pre.sparkSession.read.parquet(out_path)
-        .agg(F.count_if(F.col("date_text").isNotNull() & F.col("date").isNull()).alias("n"))
-        .first()["n"]
-    )
+    dates = Observation()
+    unparsed = F.count_if(F.col("date_text").isNotNull() & F.col("date").isNull())
+    write_brand_partitions(pre.observe(dates, unparsed.alias("n")), out_path)
+    bad_dates = dates.get["n"]
     if bad_dates:
         log.warning("%d records have a date that does not parse", bad_dates)
     return {"profile_problems": problems, "unparseable_dates": bad_dates}

@@ -9,10 +9,9 @@ Two kinds of streaming job are offered:
   dynamic partition overwrite, so a micro-batch replayed after a failure replaces its
   own earlier output instead of adding a second copy.  Progress lives in the checkpoint,
   so a stopped job resumes with the next unread file.
-* **streaming aggregates** (``run_streaming_counts``, ``run_watermarked_daily_counts``):
-  the scored table is read back as a stream and counted with Spark's stateful
-  aggregation; state and progress live in the checkpoint and every trigger rewrites the
-  result table with the updated counts.
+* **streaming aggregates**: the scored table is read back as a stream.
+  ``run_streaming_counts`` keeps counts per scored batch and replaces those of batches with
+  new files; ``run_watermarked_daily_counts`` uses Spark's stateful aggregation.
 
 Jobs run with ``availableNow`` triggers: they process what has arrived, stop, and pick
 up where they left off on the next run.
@@ -121,15 +120,9 @@ def run_incremental_score(
 
 
 def scored_stream(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    """The scored table as a stream: each committed micro-batch output is read once."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1000).parquet(table_path)
-
-
-def _write_snapshot(result_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
-
-    return write
+    """The scored table as a stream of its new files; files replaced before they are read are skipped."""
+    options = {"maxFilesPerTrigger": 1000, "ignoreMissingFiles": "true"}
+    return spark.readStream.schema(schema).options(**options).parquet(table_path)
 
 
 def run_streaming_counts(
@@ -143,24 +136,28 @@ def run_streaming_counts(
 ) -> None:
     """Running post counts per ``by`` (and UTC day when ``daily``) over the scored stream.
 
-    A stateful aggregation in complete mode: its state (one row per group, bounded by
-    brands x days x sentiments) lives in the checkpoint, and each trigger rewrites the
-    result table with the current totals.  Null dates are left out of daily counts;
-    late records of any lag still count.
+    Counts are kept per ``ingest_batch`` of the scored table, next to the checkpoint. New
+    files only tell which of those batches to count; a batch is counted from the table as
+    it stands and replaces its earlier counts, so one that was scored twice counts once.
+    Each trigger rewrites the result table with the sums. Null dates are left out of daily
+    counts; late records of any lag still count.
     """
-    stream = scored_stream(spark, scored_path, scored_schema)
-    if daily:
-        counts = daily_trend(stream, by=tuple(c for c in by if c != "sentiment"))
-    else:
-        counts = stream.groupBy(*by).agg(F.count(F.lit(1)).alias("posts"))
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_write_snapshot(result_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    counts_path = f"{checkpoint}/batch_counts"
+    keys = [*by, "day"] if daily else list(by)
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        changed = batch.select("ingest_batch").distinct()
+        table = session.read.schema(scored_schema).parquet(scored_path).join(changed, "ingest_batch", "left_semi")
+        if daily:
+            counts = daily_trend(table, by=("ingest_batch", *(c for c in by if c != "sentiment")))
+        else:
+            counts = table.groupBy("ingest_batch", *by).agg(F.count(F.lit(1)).alias("posts"))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch").parquet(counts_path)
+        stored = session.read.schema(counts.schema).parquet(counts_path)
+        stored.groupBy(*keys).agg(F.sum("posts").alias("posts")).write.mode("overwrite").parquet(result_path)
+
+    _run_available(scored_stream(spark, scored_path, scored_schema), checkpoint, recount)
 
 
 def run_watermarked_daily_counts(

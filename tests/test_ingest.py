@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import parse_date_utc
-from postlens.sources.posts import brand_from_path, ingest_posts, read_post_files
+from postlens.plans.preprocess import run_preprocess
+from postlens.sources.posts import RAW_POSTS_SCHEMA, brand_from_path, ingest_posts, read_post_files
 
 DATES = [
     ("2024-03-01T01:30:00+03:00", dt.datetime(2024, 2, 29, 22, 30)),
@@ -121,3 +122,18 @@ def test_files_are_read_by_their_own_headers(spark, scratch):
             f.write(text)
     rows = {int(r.row_id): (r.title, r.post_text, r.score, r.line_no) for r in read_post_files(spark, scratch).collect()}
     assert rows == {1: ("ta", "ba", None, 1), 2: ("tb", "b\nb", "+12", 1), 3: (None, "bc", None, 1), 4: (None, "bd", None, 2)}
+
+
+def test_bad_dates_are_counted_per_run(spark, scratch):
+    def raw(brand, date):
+        row = (1, f"crawl_000/forum_posts_{brand}.csv", 1, date, "Озон", "топ", "board", "a", "1", "u1", "2024-03-02 00:00:00")
+        return spark.createDataFrame([row], ",".join(f"{f.name} string" for f in RAW_POSTS_SCHEMA)).withColumn("row_id", F.col("row_id").cast("long"))
+
+    lexicon = spark.createDataFrame([("negator", "не", None, None)], "kind string, term string, value string, ord int")
+    lemmas = spark.createDataFrame([], "word string, lemma string")
+    counts = [
+        run_preprocess(raw(brand, date), lexicon, lemmas, f"{scratch}/pre")["unparseable_dates"]
+        for brand, date in (("ozon", "yesterday"), ("wb", "2024-03-01"))
+    ]
+    assert counts == [1, 0]
+    assert spark.read.parquet(f"{scratch}/pre").count() == 2

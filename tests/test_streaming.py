@@ -63,6 +63,15 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     assert got == _batch_result(spark)
 
 
+def _forget_last_commit(checkpoint):
+    """As after a crash between a batch's write and its commit: the restarted query runs it again."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 def test_running_counts_match_batch(spark, scratch):
     inbox, table = f"{scratch}/inbox", f"{scratch}/scored"
     prof, lemmas = golden_profile(), lemmas_df(spark)
@@ -81,6 +90,11 @@ def test_running_counts_match_batch(spark, scratch):
     got = {(r.brand, r.sentiment): r.posts for r in spark.read.parquet(result).collect()}
     assert sum(got.values()) == len(RECORDS)
     assert got[("ozon", "positive")] == 3
+    # A batch scored again writes new files; its posts still count once.
+    _forget_last_commit(f"{scratch}/c1")
+    incremental.run_incremental_score(spark, inbox, table, f"{scratch}/c1", prof, lemmas, scorer)
+    incremental.run_streaming_counts(spark, table, schema, result, f"{scratch}/c2", by=("brand", "sentiment"))
+    assert {(r.brand, r.sentiment): r.posts for r in spark.read.parquet(result).collect()} == got
 
 
 def test_replayed_batch_replaces_its_own_output(spark, scratch):
@@ -90,13 +104,7 @@ def test_replayed_batch_replaces_its_own_output(spark, scratch):
     _deliver(f"{inbox}/b", "records.csv", RECORDS[3:])
     incremental.run_incremental_preprocess(spark, inbox, table, ckpt, prof, lemmas)
     before = sorted(tuple(r) for r in read_stage_table(spark, table, partition_cols=("brand", "ingest_batch")).select("post_id", "processed_text").collect())
-    # Forget that the last micro-batch committed, as after a crash between its write and
-    # its commit: the restarted query runs that batch again.
-    commits = os.path.join(ckpt, "commits")
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        if os.path.exists(os.path.join(commits, name)):
-            os.remove(os.path.join(commits, name))
+    _forget_last_commit(ckpt)
     incremental.run_incremental_preprocess(spark, inbox, table, ckpt, prof, lemmas)
     after = sorted(tuple(r) for r in read_stage_table(spark, table, partition_cols=("brand", "ingest_batch")).select("post_id", "processed_text").collect())
     assert after == before
