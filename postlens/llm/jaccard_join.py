@@ -168,37 +168,39 @@ def _chains(signed: DataFrame) -> DataFrame:
 def link_classes(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the classes of similar sets, at most one fewer than there are sets.
 
-    Set by set, the shingles it shares with every earlier set are counted through an index
-    from shingle to sets. Empty sets link with nothing.
+    One set at a time is compared with all that remain, through an index from shingle to sets,
+    and is then done with. Only pairs across classes can add a link, so the work ends when all
+    remaining sets are in one class: a group of near copies takes a few steps, not one for each
+    pair. Empty sets link with nothing.
     """
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int64)
     values = np.concatenate([*sets, np.empty(0, np.uint64)])
     owners = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(values, kind="stable")  # owners ascend within a shingle
+    order = np.argsort(values, kind="stable")
     values, owners = values[order], owners[order]
-    starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.empty(0, int)
-    begin = np.repeat(starts, np.diff(np.append(starts, len(values))))  # for each entry, the start of its list
-    place = np.empty(len(values), np.int64)
-    place[order] = np.arange(len(values))
-    offsets = np.concatenate(([0], np.cumsum(sizes)))
     parent = np.arange(len(sets))
-    links = []
-    for i in range(len(sets)):
-        at = place[offsets[i] : offsets[i + 1]]
-        first = begin[at]
-        lengths = at - first  # earlier sets with that shingle
-        keep = lengths > 0
-        if not keep.any():
-            continue
-        first, lengths = first[keep], lengths[keep]
-        skip = np.repeat(first - np.concatenate(([0], np.cumsum(lengths)[:-1])), lengths)
-        shared = np.bincount(owners[np.arange(lengths.sum()) + skip], minlength=i)
-        union = sizes[:i] + sizes[i] - shared[:i]
-        for root in np.unique(parent[np.flatnonzero((shared[:i] > 0) & (100 * shared[:i] >= percent * union))]):
-            if root != parent[i]:
-                links.append((i, int(root)))
-                parent[parent == parent[i]] = root
-    return links
+    left = sizes > 0
+    links, done = [], 0
+    while True:
+        rest = np.flatnonzero(left)
+        outside = rest[parent[rest] != np.argmax(np.bincount(parent[rest], minlength=1))]
+        if not len(outside):
+            return links
+        if 2 * done > len(rest):  # forget the sets that are done with
+            keep = left[owners]
+            values, owners, done = values[keep], owners[keep], 0
+        one = outside[0]
+        first, last = np.searchsorted(values, sets[one]), np.searchsorted(values, sets[one], "right")
+        lengths = last - first
+        skip = np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+        shared = np.bincount(owners[np.arange(len(skip)) + skip], minlength=len(sets))
+        similar = left & (shared > 0) & (100 * shared >= percent * (sizes + sizes[one] - shared))
+        for root in np.unique(parent[similar]):
+            if root != parent[one]:
+                links.append((int(one), int(np.flatnonzero(similar & (parent == root))[0])))
+                parent[parent == root] = parent[one]
+        left[one] = False
+        done += 1
 
 
 def _likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
