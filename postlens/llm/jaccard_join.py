@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -168,39 +167,56 @@ def _chains(signed: DataFrame) -> DataFrame:
 def link_classes(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the classes of similar sets, at most one fewer than there are sets.
 
-    One set at a time is compared with all that remain, through an index from shingle to sets,
-    and is then done with. Only pairs across classes can add a link, so the work ends when all
-    remaining sets are in one class: a group of near copies takes a few steps, not one for each
-    pair. Empty sets link with nothing.
+    One set at a time is compared with all that remain and is then done with. Sets are compared
+    only if they share one of their rarest shingles, as similar ones must, so a passage that all
+    have in common costs nothing. Only pairs across classes can add a link, so the work ends when
+    all remaining sets are in one class: near copies take a few steps. Empty sets link with nothing.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
-    values = np.concatenate([*sets, np.empty(0, np.uint64)])
+    starts = np.concatenate(([0], np.cumsum(sizes)))
     owners = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(values, kind="stable")
-    values, owners = values[order], owners[order]
-    parent = np.arange(len(sets))
-    left = sizes > 0
-    links, done = [], 0
+    _, ids, holders = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(holders), np.int64)
+    rarity[np.argsort(holders, kind="stable")] = np.arange(len(holders))
+    ids = rarity[ids]
+    ids = ids[np.lexsort((ids, owners))]  # the rarest shingles of each set first
+    rare = np.arange(len(ids)) - starts[owners] <= sizes[owners] * (100 - percent) // 100
+    order = np.argsort(ids[rare], kind="stable")
+    rare_ids, rare_owners = ids[rare][order], owners[rare][order]
+    rare_counts = np.bincount(owners[rare], minlength=len(sets))
+
+    parent, left, links = np.arange(len(sets)), sizes > 0, []
+    marked = np.zeros(len(holders), bool)
     while True:
         rest = np.flatnonzero(left)
         outside = rest[parent[rest] != np.argmax(np.bincount(parent[rest], minlength=1))]
         if not len(outside):
             return links
-        if 2 * done > len(rest):  # forget the sets that are done with
-            keep = left[owners]
-            values, owners, done = values[keep], owners[keep], 0
         one = outside[0]
-        first, last = np.searchsorted(values, sets[one]), np.searchsorted(values, sets[one], "right")
-        lengths = last - first
-        skip = np.repeat(first - np.cumsum(lengths) + lengths, lengths)
-        shared = np.bincount(owners[np.arange(len(skip)) + skip], minlength=len(sets))
-        similar = left & (shared > 0) & (100 * shared >= percent * (sizes + sizes[one] - shared))
-        for root in np.unique(parent[similar]):
-            if root != parent[one]:
-                links.append((int(one), int(np.flatnonzero(similar & (parent == root))[0])))
-                parent[parent == root] = parent[one]
         left[one] = False
-        done += 1
+        own = ids[starts[one] : starts[one + 1]]
+        first, last = (np.searchsorted(rare_ids, own[: rare_counts[one]], side) for side in ("left", "right"))
+        near = np.zeros(len(sets), bool)
+        near[rare_owners[_ranges(first, last)]] = True
+        near &= left & (parent != parent[one])
+        near &= 100 * np.minimum(sizes, sizes[one]) >= percent * np.maximum(sizes, sizes[one])
+        others = np.flatnonzero(near)
+        if not len(others):
+            continue
+        marked[own] = True
+        theirs = marked[ids[_ranges(starts[others], starts[others + 1])]]
+        shared = np.add.reduceat(theirs, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        marked[own] = False
+        similar = others[100 * shared >= percent * (sizes[others] + sizes[one] - shared)]
+        for root, at in zip(*np.unique(parent[similar], return_index=True), strict=True):
+            links.append((int(one), int(similar[at])))
+            parent[parent == root] = parent[one]
+
+
+def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All numbers from each ``first`` up to its ``last``, end exclusive, one range after another."""
+    lengths = last - first
+    return np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
 
 
 def _likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -216,14 +232,14 @@ def _likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _compare_task(length: int, percent: int):
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_pandas(group[["doc_id", "text"]].sort_values("doc_id"), preserve_index=False)
+    def compare(group: pa.Table) -> pa.Table:
         ids, sets = [], []
-        for chunk in word_chunks([batch], lower=True):
+        for chunk in word_chunks(group.select(["doc_id", "text"]).to_batches(), lower=True):
             ids += chunk.rows.column("doc_id").to_pylist()
             sets += [shingle_set(chunk.of(i), length) for i in range(len(chunk))]
         links = link_classes(sets, percent)
-        return pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links]}, dtype="int64")
+        pairs = [[ids[pair[end]] for pair in links] for end in (0, 1)]
+        return pa.table([pa.array(side, pa.int64()) for side in pairs], ["a", "b"])
 
     return compare
 
@@ -269,7 +285,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("doc_id", "text", "group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
-    links = placed.groupBy("group", "i", "j").applyInPandas(_compare_task(words, percent), "a long, b long")
+    links = placed.groupBy("group", "i", "j").applyInArrow(_compare_task(words, percent), "a long, b long")
     classes = connected_components(links).toDF("leader", "component")
     # The smallest leader of a class is its smallest document, as a leader is the smallest of its set.
     joined = members.join(classes, "leader", "left").select(

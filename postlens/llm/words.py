@@ -48,7 +48,7 @@ class WordHasher:
     FACTOR = 0x9E3779B97F4A7C15
 
     def __init__(self) -> None:
-        self._grow(CHUNK_BYTES + 1)
+        self._grow(1 << 12)  # small at first: small groups of rows come by the thousand
 
     def _grow(self, length: int) -> None:
         def powers(base: int) -> np.ndarray:
@@ -75,7 +75,7 @@ class WordHasher:
             stop = max(at + 1, int(np.searchsorted(ends, origin + CHUNK_BYTES, "right")))
             piece = data[origin : ends[stop - 1]]
             if len(piece) >= len(self._powers):
-                self._grow(len(piece) + 1)
+                self._grow(max(len(piece) + 1, 2 * len(self._powers)))
             sums = np.zeros(len(piece) + 1, np.uint64)
             np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * self._powers[: len(piece)], out=sums[1:])
             first, end = starts[at:stop] - origin, ends[at:stop] - origin

@@ -86,3 +86,28 @@ def test_links_join_classes_once():
     sets = [np.arange(10, dtype=np.uint64)] * 4 + [np.arange(20, 30, dtype=np.uint64), np.empty(0, np.uint64)]
     assert len(link_classes(sets, 85)) == 3
     assert len(shingle_set(np.arange(3, dtype=np.uint64), 4)) == 1
+
+
+def test_links_join_the_same_classes_as_all_pairs():
+    rng = np.random.default_rng(5)
+    for _ in range(100):
+        sets = []
+        for _ in range(rng.integers(0, 25)):
+            fresh = rng.integers(0, 200, rng.integers(0, 40))
+            if sets and rng.random() < 0.6:
+                copied = sets[rng.integers(len(sets))]
+                fresh = np.concatenate([copied[rng.random(len(copied)) > 0.1], fresh[:2].astype(np.uint64)])
+            sets.append(np.unique(fresh.astype(np.uint64)))
+
+        def classes(links, count=len(sets)):
+            name = list(range(count))
+            for a, b in links:
+                name = [min(name[a], name[b]) if n in (name[a], name[b]) else n for n in name]
+            return name
+
+        pairs = [(i, j) for i in range(len(sets)) for j in range(i) if len(sets[i]) and len(sets[j])]
+        alike = [
+            (i, j) for i, j in pairs
+            if 100 * len(np.intersect1d(sets[i], sets[j])) >= 85 * len(np.union1d(sets[i], sets[j]))
+        ]
+        assert classes(link_classes(sets, 85)) == classes(alike)
