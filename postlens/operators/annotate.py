@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.tags import post_level_tag_string
 from postlens.functions.text import lowercase
-from postlens.operators.tokens import parse_heads, token_features
+from postlens.operators.tokens import TOPICS_PER_MASK, parse_heads, token_features
 from postlens.profile import Profile
 from postlens.session import checkpoint_partitioned
 
@@ -29,16 +29,17 @@ EMPTY_STRINGS = "array<string>"
 def assemble_tokens(features: DataFrame) -> DataFrame:
     """Regroup token rows per post.
 
-    Returns ``post_id, processed_text, n_lemmas, token_tags, topic_mask``: the final
+    Returns ``post_id, processed_text, n_lemmas, token_tags, topic_mask_0, ...``: the final
     lemmas joined by single spaces in token order, their number, the token tags joined by
     commas in token order with repeats (null when none), and the OR of the token topic
     masks.  The aggregation needs no exchange when the tokens keep the post partitioning
     of their input.
     """
+    masks = [c for c in features.columns if c.startswith("topic_mask_")]
     grouped = features.groupBy("post_id").agg(
         F.sort_array(F.collect_list(F.struct("pos", "final", "tags"))).alias("toks"),
         F.count("final").cast("int").alias("n_lemmas"),
-        F.bit_or("topic_mask").alias("topic_mask"),
+        *[F.bit_or(mask).alias(mask) for mask in masks],
     )
     toks = F.col("toks")
     token_tags = F.array_join(F.transform(toks, lambda t: t["tags"]), ",")
@@ -47,16 +48,18 @@ def assemble_tokens(features: DataFrame) -> DataFrame:
         F.array_join(F.transform(toks, lambda t: t["final"]), " ").alias("processed_text"),
         "n_lemmas",
         F.when(token_tags != "", token_tags).alias("token_tags"),
-        "topic_mask",
+        *masks,
     )
 
 
-def topic_string(mask, profile: Profile):
-    """Names of the topics whose bit is set in ``mask``, in topic order, joined by commas."""
-    mask = F.coalesce(mask, F.lit(0).cast("long"))
-    return F.concat_ws(
-        ",", *[F.when(mask.bitwiseAND(F.lit(1 << i)) != 0, F.lit(t)) for i, t in enumerate(profile.topics)]
-    )
+def topic_string(profile: Profile):
+    """Names of the topics whose bit is set in the topic masks, in topic order, joined by commas."""
+
+    def is_set(i: int):
+        mask = F.col(f"topic_mask_{i // TOPICS_PER_MASK}")
+        return mask.bitwiseAND(F.lit(1 << i % TOPICS_PER_MASK)) != 0
+
+    return F.concat_ws(",", *[F.when(is_set(i), F.lit(t)) for i, t in enumerate(profile.topics)])
 
 
 def split_list(joined):
@@ -78,7 +81,7 @@ def annotate_posts(
     text_col: str = "combined_text",
     parse: DataFrame | None = None,
     broadcast_lemmas: bool | None = None,
-    materialize: bool | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``processed_text, n_lemmas, tags, topics, tags_str, topics_str`` to every post.
 
@@ -89,13 +92,9 @@ def annotate_posts(
     With ``materialize`` the post-partitioned posts are checkpointed in the shared
     checkpoint folder: the text is shuffled once, both the token branch and the join back
     read the stored partitions with their known partitioning, and a lost executor
-    re-reads them instead of recomputing the scan and the shuffle.  Without it the text
-    is exchanged twice, which is cheaper for inputs that fit in one wave of tasks.  By
-    default posts are materialised when their scan has more splits than the cluster runs
-    at once.
+    re-reads them instead of recomputing the scan and the shuffle.  Without it, the default,
+    the text is exchanged twice and nothing is left in the checkpoint folder.
     """
-    if materialize is None:
-        materialize = posts.rdd.getNumPartitions() > posts.sparkSession.sparkContext.defaultParallelism
     if materialize:
         by_post = checkpoint_partitioned(posts, "post_id")
     else:
@@ -118,9 +117,9 @@ def annotate_posts(
         out.withColumn("processed_text", F.coalesce(F.col("processed_text"), F.lit("")))
         .withColumn("n_lemmas", F.coalesce(F.col("n_lemmas"), F.lit(0)))
         .withColumn("tags_str", F.concat_ws(",", F.col("_post_tags"), F.col("token_tags")))
-        .withColumn("topics_str", topic_string(F.col("topic_mask"), profile))
+        .withColumn("topics_str", topic_string(profile))
         .withColumn("tags", split_list(F.col("tags_str")))
         .withColumn("topics", split_list(F.col("topics_str")))
-        .drop("_lowered", "_post_tags", "token_tags", "topic_mask")
+        .drop("_lowered", "_post_tags", "token_tags", *[c for c in ann.columns if c.startswith("topic_mask_")])
     )
     return out

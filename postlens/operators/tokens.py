@@ -26,8 +26,8 @@ from postlens.profile import Profile
 MAX_BROADCAST_LEMMAS = 2_000_000
 # Number of salt buckets used when the lemma table is too big to broadcast.
 LEMMA_JOIN_SALTS = 32
-# Topics are carried as bits of a long.
-MAX_TOPICS = 62
+# Topics are carried as bits of longs, so many in each.
+TOPICS_PER_MASK = 62
 
 
 def string_map(pairs) -> Column | None:
@@ -165,18 +165,22 @@ def lemmatize(tokens: DataFrame, lemmas: DataFrame, broadcast: bool | None = Non
     return joined.select(*[c for c in joined.columns if c not in ("lk_word", "lk_lemma")], lemma)
 
 
-def topic_mask(final: Column, profile: Profile) -> Column:
-    """Bit mask of the topics whose keywords equal ``final`` (bit i = i-th topic in order)."""
-    if len(profile.topics) > MAX_TOPICS:
-        raise ValueError(f"at most {MAX_TOPICS} topics are supported, got {len(profile.topics)}")
+def topic_masks(final: Column, profile: Profile) -> list[Column]:
+    """The topics whose keywords equal ``final``, as bits of as many longs as the topics need.
+
+    Bit ``i % TOPICS_PER_MASK`` of mask ``i // TOPICS_PER_MASK`` stands for the i-th topic.
+    """
     terms: dict[str, list[str]] = {t: [] for t in profile.topics}
     for term, topic in profile.topic_terms:
         terms[topic].append(term)
-    mask = F.lit(0).cast("long")
-    for i, topic in enumerate(profile.topics):
-        if terms[topic]:
-            mask = mask + F.when(final.isin(*terms[topic]), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-    return mask
+    masks = []
+    for start in range(0, max(len(profile.topics), 1), TOPICS_PER_MASK):
+        mask = F.lit(0).cast("long")
+        for i, topic in enumerate(profile.topics[start : start + TOPICS_PER_MASK]):
+            if terms[topic]:
+                mask = mask + F.when(final.isin(*terms[topic]), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+        masks.append(mask)
+    return masks
 
 
 def lexicon_features(tokens: DataFrame, profile: Profile) -> DataFrame:
@@ -186,8 +190,8 @@ def lexicon_features(tokens: DataFrame, profile: Profile) -> DataFrame:
     profanity or topic.  ``tags`` holds the token's tags joined by commas (null when it
     has none), in order: ``TAG_HASHTAG`` for ``#``, ``TAG_BRAND_<name>`` for a brand alias,
     otherwise ``TAG_ELONGATED``, then ``TAG_SLANG_POS`` or ``TAG_SLANG_NEG``, then
-    ``TAG_PROFANITY``.  ``topic_mask`` has bit i set when the token is a keyword of the
-    i-th topic.  Everything is a plain expression, so the whole step is generated code.
+    ``TAG_PROFANITY``.  ``topic_mask_0`` and following hold the token's topics
+    (see ``topic_masks``).  Everything is a plain expression, so the whole step is generated code.
     """
     final = F.when(
         F.col("kept"),
@@ -214,7 +218,10 @@ def lexicon_features(tokens: DataFrame, profile: Profile) -> DataFrame:
     return with_lexicon.select(
         "*",
         F.when(tag_string != "", tag_string).alias("tags"),
-        F.when(F.col("kept"), topic_mask(f, profile)).otherwise(F.lit(0).cast("long")).alias("topic_mask"),
+        *[
+            F.when(F.col("kept"), mask).otherwise(F.lit(0).cast("long")).alias(f"topic_mask_{i}")
+            for i, mask in enumerate(topic_masks(f, profile))
+        ],
     )
 
 
@@ -232,7 +239,7 @@ def token_features(
     Stop words and words below the minimum length are left out (they yield nothing).
 
     Columns: ``post_id, pos, word, negated, is_hash, brand, kept, normalized, elongated,
-    lemma, final, slang, profane, tags, topic_mask`` plus ``keep``.  With ``heads`` the
+    lemma, final, slang, profane, tags, topic_mask_0, ...`` plus ``keep``.  With ``heads`` the
     negation comes from the supplied parse, otherwise from the next-word rule.
     """
     arrays = with_token_arrays(posts, profile, text_col=text_col, heads=heads)

@@ -36,7 +36,7 @@ def preprocess_posts(
     profile: Profile,
     lemmas: DataFrame,
     parse: DataFrame | None = None,
-    materialize: bool | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Annotate ingested posts and add one 0/1 column per configured topic.
 

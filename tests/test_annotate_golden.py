@@ -3,6 +3,7 @@
 import pytest
 
 from postlens.operators.annotate import annotate_posts
+from postlens.profile import Profile
 from tests.profiles import lemmas_df, golden_profile
 
 CASES = [
@@ -76,3 +77,11 @@ def test_wide_letters_keep_latin_aliases(spark):
     row = annotate_posts(posts, prof, lemmas_df(spark)).first()
     assert row.tags_str == "TAG_BRAND_OZON"
     assert row.processed_text == "отличный"
+
+
+def test_any_number_of_topics(spark):
+    words = [a + b + "ок" for a in "бвгджзклмн" for b in "аеиоуыэюя"][:70]
+    rows = [("topic", word, f"TOPIC_{i:02}", i) for i, word in enumerate(words)]
+    posts = spark.createDataFrame([(1, f"{words[69]} {words[62]} {words[3]}"), (2, "другой")], "post_id long, combined_text string")
+    found = annotate_posts(posts, Profile.from_rows(rows), lemmas_df(spark)).select("post_id", "topics").collect()
+    assert dict(map(tuple, found)) == {1: ["TOPIC_03", "TOPIC_62", "TOPIC_69"], 2: []}
