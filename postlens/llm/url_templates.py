@@ -3,7 +3,9 @@
 The paths of a host form a tree of segments. Segments that vary (numbers, identifiers) become
 wildcards at once. Then, level by level, branches that differ in one segment only and whose
 labelled pages are bad at a similar rate are merged into one wildcard branch, which also takes in
-branches without labels. A template is rejected when its smoothed share of bad pages is high.
+branches without labels. A template is rejected when its smoothed share of bad pages is high. It is
+smoothed towards the share of the same template over all hosts, which alone judges a template
+without labels on its host.
 """
 
 from __future__ import annotations
@@ -74,7 +76,9 @@ def reject_templates(
 
     ``bad`` is 1, 0 or null for pages without a label. Branches are merged at the first ``depth``
     levels; deeper segments stay as they are. Two rates are similar if they are within ``distance``
-    standard errors. The prior is the bad share of all labelled pages, counted as ``prior_pages`` pages.
+    standard errors. A branch starts from the bad share of its templates over all hosts, and that from
+    the bad share of all labelled pages, each counted as ``prior_pages`` pages. Templates without a
+    label on any host are not rejected.
     """
     counts = labelled.groupBy("host", "template").agg(
         F.count("bad").alias("known"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
@@ -97,11 +101,15 @@ def reject_templates(
             "host", "template", "known", "bad", F.coalesce("parent", "merged").alias("merged")
         ).checkpoint()  # keeps the plan short
     prior = counts.agg((F.sum("bad") / F.sum("known")).alias("prior"))
-    branches = tree.groupBy("host", "merged").agg(F.sum("known").alias("n"), F.sum("bad").alias("b"))
-    share = (F.col("b") + prior_pages * F.coalesce("prior", F.lit(0.0))) / (F.col("n") + prior_pages)
+    everywhere = tree.groupBy("template").agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
+    branches = tree.join(everywhere, "template").groupBy("host", "merged").agg(
+        *[F.sum(c).alias(c) for c in ("known", "bad", "all_known", "all_bad")]
+    )
+    usual = (F.col("all_bad") + prior_pages * F.coalesce("prior", F.lit(0.0))) / (F.col("all_known") + prior_pages)
+    share = (F.col("bad") + prior_pages * usual) / (F.col("known") + prior_pages)
     judged = branches.join(F.broadcast(prior)).withColumn("purity", share)
-    judged = judged.withColumn("rejected", (F.col("n") > 0) & (F.col("purity") >= purity))
-    return tree.join(judged.select("host", "merged", "purity", "rejected"), ["host", "merged"]).drop("known", "bad")
+    judged = judged.withColumn("rejected", (F.col("all_known") > 0) & (F.col("purity") >= purity))
+    return tree.drop("known", "bad").join(judged.select("host", "merged", "purity", "rejected"), ["host", "merged"])
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -82,3 +82,18 @@ def test_agreeing_branches_cover_their_unlabelled_siblings(spark):
     found = {(r.host, "/".join(r.template)): r.rejected for r in reject_templates(frame).collect()}
     assert found[("h", "/buy/*")] and found[("h", "/win/*")] and found[("h", "/new/*")] and not found[("h", "/doc/*")]
     assert found[("g", "/buy/*")] and not found[("g", "/new/*")] and not found[("k", "/a")]
+
+
+def test_templates_are_judged_by_other_hosts(spark):
+    rows = [("a", ["", "win", "*"], 1)] * 30 + [("b", ["", "win", "*"], None), ("b", ["", "doc", "*"], None), ("b", ["", "new", "*"], None)]
+    rows += [("a", ["", "doc", "*"], 0)] * 30 + [("c", ["", "win", "*"], 0)] * 5
+    frame = spark.createDataFrame(rows, "host string, template array<string>, bad int")
+    found = {(r.host, r.template[1]): r.rejected for r in reject_templates(frame).collect()}
+    assert found == {("a", "win"): True, ("b", "win"): True, ("c", "win"): False, ("a", "doc"): False, ("b", "doc"): False, ("b", "new"): False}
+
+
+def test_pages_outside_the_rules_are_rejected_too(spark, data_root):
+    rows = [r for r in judge_urls(spark, f"{data_root}/sf0.01").collect() if r.rule is None]
+    verdicts = {(r.path.split("/")[1], r.verdict) for r in rows}
+    # Labelled pages below /es/ are all bad, those below /en/ all good.
+    assert ("es", "block") in verdicts and ("en", "allow") in verdicts and ("en", "block") not in verdicts
