@@ -70,13 +70,12 @@ def _with_any(segments: str, place: int) -> Column:
 
 
 def reject_templates(
-    labelled: DataFrame, depth: int = 6, prior_pages: float = 4.0, purity: float = 0.8, distance: float = 2.0
+    labelled: DataFrame, prior_pages: float = 4.0, purity: float = 0.8, distance: float = 2.0
 ) -> DataFrame:
     """``host, template, rejected, purity`` for ``labelled(host, template, bad)``.
 
-    ``bad`` is 1, 0 or null for pages without a label. Branches are merged at the first ``depth``
-    levels; deeper segments stay as they are. Two rates are similar if they are within ``distance``
-    standard errors. A branch starts from the bad share of its templates over all hosts, and that from
+    ``bad`` is 1, 0 or null for pages without a label. Branches are merged at every level of the paths.
+    Two rates are similar if they are within ``distance`` standard errors. A branch starts from the bad share of its templates over all hosts, and that from
     the bad share of all labelled pages, each counted as ``prior_pages`` pages. Templates without a
     label on any host are not rejected.
     """
@@ -84,7 +83,10 @@ def reject_templates(
         F.count("bad").alias("known"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
     )
     tree = counts.withColumn("merged", F.col("template")).checkpoint()
-    for level in range(2, depth + 2):  # a path starts with an empty segment
+    # Only labelled templates of one host and one length can agree; longer paths have nothing to merge.
+    lengths = tree.where("known > 0").groupBy("host", F.size("template").alias("length")).count().where("count > 1")
+    longest = lengths.agg(F.max("length")).first()[0] or 0
+    for level in range(2, longest + 1):  # a path starts with an empty segment
         rest = _with_any("merged", level - 1)
         nodes = tree.groupBy("host", "merged").agg(F.sum("known").alias("n"), F.sum("bad").alias("b"))
         nodes = nodes.where(F.size("merged") >= level).withColumn("parent", rest)

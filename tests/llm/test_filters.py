@@ -84,6 +84,13 @@ def test_agreeing_branches_cover_their_unlabelled_siblings(spark):
     assert found[("g", "/buy/*")] and not found[("g", "/new/*")] and not found[("k", "/a")]
 
 
+def test_branches_are_merged_at_any_level(spark):
+    deep = ["", *"abcdefgh"]
+    rows = [("h", [*deep, "buy", "*"], 1)] * 20 + [("h", [*deep, "win", "*"], 1)] * 20 + [("h", [*deep, "new", "*"], None)]
+    frame = spark.createDataFrame(rows, "host string, template array<string>, bad int")
+    assert {r.template[-2]: r.rejected for r in reject_templates(frame).collect()} == {"buy": True, "win": True, "new": True}
+
+
 def test_templates_are_judged_by_other_hosts(spark):
     rows = [("a", ["", "win", "*"], 1)] * 30 + [("b", ["", "win", "*"], None), ("b", ["", "doc", "*"], None), ("b", ["", "new", "*"], None)]
     rows += [("a", ["", "doc", "*"], 0)] * 30 + [("c", ["", "win", "*"], 0)] * 5
