@@ -3,7 +3,8 @@
 1. Benchmark items are cut into passages and become TF-IDF vectors; the rarity of a word is counted
    over all documents. A randomised SVD over the distributed passages finds the directions they span.
 2. Every document is searched in overlapping windows. A window whose vector points the way of a
-   passage in this space is a candidate.
+   passage in this space is a candidate. So is one that holds half of a passage by weight, as a
+   short passage among other words of the benchmark hardly turns the vector.
 3. A candidate is a leak if it has most of the passage's words in order (the longest common
    subsequence), and, unless nearly all, also the passage's end, where the answer stands.
 
@@ -27,7 +28,8 @@ from postlens.sources.tables import read_table
 
 PASSAGE = 48  # words
 WINDOW, STEP = 64, 32
-BLOCK = 500  # passages searched for at once
+HELD = 0.5  # share of a passage's weight that makes a window a candidate
+BLOCK = 256  # passages searched for at once, on average
 
 
 @dataclass
@@ -39,6 +41,7 @@ class PassageIndex:
     words: np.ndarray  # sorted hashes of all words of the passages
     weighted: np.ndarray  # words to latent directions, rarity included
     latent: np.ndarray  # unit vectors of the passages
+    lengths: np.ndarray  # of the passages' vectors before they became unit vectors
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,17 +107,21 @@ def latent_directions(passages: DataFrame, words: np.ndarray, rarity: np.ndarray
     return np.linalg.qr(basis)[0].astype(np.float32)
 
 
-def index_passages(passages: DataFrame, docs: DataFrame, rank: int = 256) -> PassageIndex:
-    """Index of one block of ``passages(item_id, words)``, with rarities counted over ``docs``."""
+def index_passages(passages: DataFrame, docs: DataFrame) -> PassageIndex:
+    """Index of one block of ``passages(item_id, words)``, with rarities counted over ``docs``.
+
+    There are as many directions as passages: with fewer, short passages would be lost first.
+    """
     rows = sorted((r.item_id, r.words) for r in passages.collect())
     found = [np.array(w, np.int64).view(np.uint64) for _, w in rows]
     words = np.unique(np.concatenate(found))
     rarity = word_rarity(docs, words).astype(np.float32)
-    directions = latent_directions(passages, words, rarity, min(rank, len(found), len(words)))
+    directions = latent_directions(passages, words, rarity, min(len(found), len(words)))
     at = [np.unique(_places(p, words)) for p in found]
     latent = np.array([rarity[a] @ directions[a] for a in at])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return PassageIndex([i for i, _ in rows], found, words, rarity[:, None] * directions, latent.astype(np.float32))
+    lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+    latent /= lengths[:, None]
+    return PassageIndex([i for i, _ in rows], found, words, rarity[:, None] * directions, latent.astype(np.float32), lengths)
 
 
 def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
@@ -131,9 +138,9 @@ def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
     return len(first) - open_.bit_count()
 
 
-def window_cosines(words: np.ndarray, index: PassageIndex, cosine: float, steps: int = 512) -> Iterator[tuple[int, np.ndarray]]:
-    """First word and cosines with all passages of every window of a document that is
-    near one, in bounded pieces."""
+def window_cosines(words: np.ndarray, index: PassageIndex, cosine: float, steps: int = 512) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First word, cosines with all passages and the candidates among them, of every window of a
+    document that has any, in bounded pieces."""
     for first in range(0, max(1, len(words) - STEP), steps * STEP):
         at = _places(words[first : first + (steps + 1) * STEP], index.words)
         held = np.flatnonzero(at >= 0)
@@ -144,21 +151,27 @@ def window_cosines(words: np.ndarray, index: PassageIndex, cosine: float, steps:
         sums = np.add.reduceat(index.weighted[at[held]], np.minimum(edges, len(held) - 1))
         sums[np.diff(np.append(edges, len(held))) == 0] = 0
         windows = sums[:-1] + sums[1:] if len(sums) > 1 else sums
-        cosines = windows @ index.latent.T / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
-        for i in np.flatnonzero(cosines.max(axis=1) >= cosine).tolist():
-            yield first + i * STEP, cosines[i]
+        along = windows @ index.latent.T
+        cosines = along / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
+        near = (cosines >= cosine) | (along >= HELD * index.lengths)
+        for i in np.flatnonzero(near.any(axis=1)).tolist():
+            yield first + i * STEP, cosines[i], np.flatnonzero(near[i])
 
 
 def leaks_in(words: np.ndarray, index: PassageIndex, cosine: float, common: float) -> Iterator[tuple[int, int, float, float]]:
     """(item, first word of the window, cosine, common share) of every leak in one document."""
-    for start, cosines in window_cosines(words, index, cosine):
-        for k in np.flatnonzero(cosines >= cosine).tolist():
+    for start, cosines, near in window_cosines(words, index, cosine):
+        for k in near.tolist():
             passage = index.passages[k]
-            around = words[max(0, start - len(passage)) : start + WINDOW + len(passage)]
-            share = common_subsequence(passage, around) / len(passage)
+            n = len(passage)
+            around = words[max(0, start - n) : start + WINDOW + n]
+            if cosines[k] < cosine:  # scattered words do not count here: take the best stretch of twice the length
+                stretches = [around[i : i + 2 * n] for i in range(0, len(around), n)]
+                around = max(stretches, key=lambda stretch: common_subsequence(passage, stretch))
+            share = common_subsequence(passage, around) / n
             if share < common:
                 continue
-            answer = passage[-max(1, len(passage) // 4) :]
+            answer = passage[-max(1, n // 4) :]
             if share >= 0.8 or common_subsequence(answer, around) >= common * len(answer):
                 yield index.items[k], start, float(cosines[k]), share
 

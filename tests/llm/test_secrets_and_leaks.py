@@ -80,6 +80,18 @@ def test_paraphrases_and_odd_rows(spark, make_docs):
     assert find_leaks(make_docs([]), benchmark).count() == 0
 
 
+def test_short_items_of_a_large_benchmark(spark, make_docs):
+    rng = random.Random(7)
+    noise = lambda n: [f"w{rng.randrange(4000)}" for _ in range(n)]
+    items = [noise(45 if i % 3 else 8) for i in range(990)]
+    changed = lambda words: [w if i % 6 != 3 else "other" for i, w in enumerate(words)]
+    # Every other word of the documents is one of the benchmark's, too.
+    rows = [" ".join(noise(150) + (changed(items[i]) if i % 2 else items[i]) + noise(150)) for i in range(120)]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(make_docs(rows), benchmark).collect()}
+    assert found == {(i, i) for i in range(120)}
+
+
 def test_common_subsequence():
     assert common_subsequence(np.array([1, 2, 3, 4, 2]), np.array([9, 2, 1, 3, 2, 2])) == 3
     assert common_subsequence(np.array([1]), np.array([], int)) == 0
