@@ -39,7 +39,7 @@ class PassageIndex:
     items: list[int]
     passages: list[np.ndarray]
     words: np.ndarray  # sorted hashes of all words of the passages
-    weighted: np.ndarray  # words to latent directions, rarity included
+    weighted: np.ndarray  # words to latent directions, rarity included; then a row of zeros
     latent: np.ndarray  # unit vectors of the passages
     lengths: np.ndarray  # of the passages' vectors before they became unit vectors
 
@@ -121,7 +121,8 @@ def index_passages(passages: DataFrame, docs: DataFrame) -> PassageIndex:
     latent = np.array([rarity[a] @ directions[a] for a in at])
     lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
     latent /= lengths[:, None]
-    return PassageIndex([i for i, _ in rows], found, words, rarity[:, None] * directions, latent.astype(np.float32), lengths)
+    weighted = np.vstack([rarity[:, None] * directions, np.zeros_like(directions[:1])])
+    return PassageIndex([i for i, _ in rows], found, words, weighted, latent.astype(np.float32), lengths)
 
 
 def common_subsequence(first: np.ndarray, second: np.ndarray) -> int:
@@ -148,7 +149,7 @@ def window_cosines(words: np.ndarray, index: PassageIndex, cosine: float, steps:
             continue
         # Each word is added to its step, and two neighbouring steps make a window.
         edges = np.searchsorted(held, np.arange(0, len(at), STEP))
-        sums = np.add.reduceat(index.weighted[at[held]], np.minimum(edges, len(held) - 1))
+        sums = np.add.reduceat(index.weighted[np.append(at[held], -1)], edges)  # steps at the end may be empty
         sums[np.diff(np.append(edges, len(held))) == 0] = 0
         windows = sums[:-1] + sums[1:] if len(sums) > 1 else sums
         along = windows @ index.latent.T

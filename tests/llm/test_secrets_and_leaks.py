@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 
-from postlens.llm.benchmark_leaks import common_subsequence, find_leaks, leaked_benchmark_items
+from postlens.llm.benchmark_leaks import PassageIndex, common_subsequence, find_leaks, leaked_benchmark_items, window_cosines
 from postlens.llm.linked_secrets import find_secrets, secrets_by_document
 
 PATTERNS = {
@@ -92,6 +92,15 @@ def test_short_items_of_a_large_benchmark(spark, make_docs):
     assert found == {(i, i) for i in range(120)}
 
 
+def test_windows_before_an_empty_end_hold_all_their_words():
+    words = np.array([1, 2, 3], np.uint64)
+    passage = np.full((1, 3), 3**-0.5, np.float32)
+    index = PassageIndex([0], [words], words, np.eye(4, 3, dtype=np.float32), passage, np.array([3**0.5]))
+    document = np.concatenate([words, np.full(60, 9, np.uint64)])
+    (window,) = window_cosines(document, index, 0.4)
+    assert window[0] == 0 and window[1][0] > 0.999
+
+
 def test_common_subsequence():
     assert common_subsequence(np.array([1, 2, 3, 4, 2]), np.array([9, 2, 1, 3, 2, 2])) == 3
     assert common_subsequence(np.array([1]), np.array([], int)) == 0
