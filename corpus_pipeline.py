@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it keeps, with their
 columns; the last adds the place in the shards. ``run`` writes the result of every stage as Parquet
 below the shared work folder and reads it again, so a failure costs one stage at most.
+
+The first stage gives every row a number, ``_row``, as ``doc_id`` may repeat or be missing. The
+stages that compare texts go by it, and the last of them drops it.
 """
 
 from __future__ import annotations
@@ -20,20 +23,28 @@ from postlens.sources.tables import read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that resemble those labelled as bad."""
-    return keep_good(docs, fit_quality_voters(docs, read_table(spark, tables_dir, "labels")))
+    """Drop documents that resemble those labelled as bad, and number the rows."""
+    good = keep_good(docs, fit_quality_voters(docs, read_table(spark, tables_dir, "labels")))
+    return good.withColumn("_row", F.monotonically_increasing_id())
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("_row").alias("doc_id"), "text")
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of every class of near duplicates; rows without one stay."""
-    copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every class of near duplicates, that with the smallest ``doc_id``."""
+    classes = similar_documents(_by_row(docs)).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = classes.join(docs.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = find_leaks(_by_row(docs), read_table(spark, tables_dir, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("_row")).distinct()
+    return docs.join(leaks, "_row", "left_anti").select(docs.columns).drop("_row")
 
 
 def mixed_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

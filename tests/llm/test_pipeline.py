@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -12,6 +14,7 @@ def test_stages_keep_the_columns_and_take_effect(spark, data_root):
         before = list(seen.values())[-1]
         seen[name] = stage(spark, before, folder).checkpoint()
         assert set(docs.columns) <= set(seen[name].columns)
+    assert "_row" not in seen[name].columns
     good, distinct, clean, mixed, sharded = list(seen.values())[1:]
     rejected = docs.join(good, "doc_id", "left_anti").join(labels, "doc_id").toPandas()
     assert len(rejected) > 20 and (rejected.quality == 0).mean() > 0.95
@@ -28,3 +31,14 @@ def test_odd_documents_pass_through_all_stages(spark, data_root, make_docs):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, f"{data_root}/sf0.001").checkpoint()
         assert docs.count() >= 0
+
+
+def test_rows_with_repeated_or_missing_ids_are_compared(spark, small_dir, make_docs):
+    item = spark.read.parquet(f"{small_dir}/benchmark.parquet").first().text
+    one, two = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(5, one, "s", "en"), (5, one, "s", "en"), (3, one, "s", "en"), (None, one, "s", "en"), (5, two, "s", "en")]
+    rows += [(None, two, "s", "en"), (None, None, "s", "en"), (None, item, "s", "en")]
+    docs = make_docs(rows).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    distinct = corpus_pipeline.one_of_each_class(spark, docs, small_dir).checkpoint()
+    left = corpus_pipeline.without_benchmark(spark, distinct, small_dir).collect()
+    assert {(r.doc_id, r.text) for r in left} == {(3, one), (5, two), (None, None)} and len(left) == 3
