@@ -94,3 +94,29 @@ def calibrate_blend(consensus: DataFrame, scored_inputs: DataFrame, alphas=ALPHA
         ).alias("r")
     ).select("r.alpha", "r.beta", "r.accuracy")
     return rows.orderBy(F.col("accuracy").desc_nulls_last(), F.col("beta").asc(), F.col("alpha").desc()).limit(1)
+
+
+def lexicon_candidates(consensus: DataFrame, preprocessed: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Lemmas that tell posts judged positive from those judged negative, and that no sentiment list holds yet.
+
+    Counts the posts of each label that contain a lemma, however often. ``leaning`` is the label in which the lemma
+    is more frequent, null when it is as frequent in both; ``chi_square`` tells how sure that is, null when all
+    or none of the posts contain the lemma or one label has no posts.
+    """
+    judged = consensus.where(F.col("label").isin("positive", "negative")).select("post_id", "label")
+    judged = judged.join(preprocessed.select("post_id", "processed_text"), "post_id")
+    items = judged.select("label", F.explode(F.array_distinct(F.split("processed_text", " "))).alias("lemma")).where("lemma <> ''")
+
+    def of(label: str):
+        return F.count_if(F.col("label") == label)
+
+    counts = items.groupBy("lemma").agg(of("positive").alias("positive_posts"), of("negative").alias("negative_posts"))
+    known = lexicon.where(F.col("kind").isin("slang_pos", "slang_neg", "profanity")).select(F.col("term").alias("lemma"))
+    totals = F.broadcast(judged.agg(of("positive").cast("double").alias("p"), of("negative").cast("double").alias("n")))  # one row
+    a, b, p, n = (F.col(name) for name in ("positive_posts", "negative_posts", "p", "n"))
+    lean = a * n - b * p
+    return counts.join(known, "lemma", "left_anti").crossJoin(totals).select(
+        "lemma", "positive_posts", "negative_posts",
+        F.when(lean > 0, "positive").when(lean < 0, "negative").alias("leaning"),
+        F.try_divide((p + n) * lean * lean, (a + b) * (p + n - a - b) * p * n).alias("chi_square"),
+    )

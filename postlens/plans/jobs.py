@@ -112,6 +112,11 @@ def validate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.validate_profile(read_table(spark, tables_dir, "lexicon"), read_table(spark, tables_dir, "lemmas"))
 
 
+def delivery_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and unreadable fields and re-fetched posts of every delivered file."""
+    return checks.delivery_quality(raw_posts(spark, tables_dir))
+
+
 # ----------------------------------------------------------------------------- text columns
 
 
@@ -438,6 +443,13 @@ def _labeled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preprocessed(spark, tables_dir).join(consensus, "post_id")
 
 
+def lexicon_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lemmas that tell positive posts from negative ones and are in no sentiment list."""
+    return labels.lexicon_candidates(
+        label_consensus(spark, tables_dir), preprocessed(spark, tables_dir), read_table(spark, tables_dir, "lexicon")
+    )
+
+
 def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a classifier on consensus-labelled posts and predict the held-out fifth.
 

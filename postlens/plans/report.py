@@ -11,7 +11,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import code_point_length
@@ -324,3 +324,48 @@ def sentiment_by_board(scored: DataFrame) -> DataFrame:
     return named.groupBy("board", "sentiment").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(F.col("source") != F.col("board")).alias("variant_posts")
     )
+
+
+def negative_share_shift(scored: DataFrame, days: int = 28) -> DataFrame:
+    """How far each brand's share of negative posts on a day departs from that of the ``days`` calendar days before.
+
+    One row for each brand and UTC day with posts. Days without posts add nothing to the baseline but count as
+    days. Posts are summed up by day first, so the window holds one row for each day at most.
+    """
+    daily = scored.where("date is not null").groupBy("brand", F.col("date").cast("date").alias("day")).agg(
+        F.count("*").alias("posts"), F.count_if(F.col("sentiment") == "negative").alias("negative")
+    )
+    before = Window.partitionBy("brand").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    sums = daily.withColumns(
+        {"baseline_posts": F.coalesce(F.sum("posts").over(before), F.lit(0)), "baseline_negative": F.sum("negative").over(before)}
+    )
+    share, baseline = F.col("negative") / F.col("posts"), F.try_divide("baseline_negative", "baseline_posts")
+    return sums.select(
+        "brand", "day", "posts", share.alias("negative_share"), "baseline_posts", baseline.alias("baseline_share"), (share - baseline).alias("shift")
+    )
+
+
+def store_report_run(scored: DataFrame, path: str, filters: ReportFilters | None = None) -> DataFrame:
+    """Store the report over ``scored`` as a run of its own at ``path`` and return its rows as stored.
+
+    Without ``filters`` the run takes those that a new report starts with.
+    """
+    report_rows(sentiment_report(scored, filters or default_filters(scored))).write.parquet(path)
+    return scored.sparkSession.read.parquet(path)
+
+
+def compare_runs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every figure that was ``added``, ``removed`` or ``changed`` from one stored run of the report to another.
+
+    Figures are matched by section, item and day, and a missing day or value equals another missing one.
+    """
+    runs = before.withColumn("run", F.lit(1)).unionByName(after.withColumn("run", F.lit(2)))
+    found = runs.groupBy("section", "item", "day").agg(
+        *[F.max(F.when(F.col("run") == run, F.col("value"))).alias(name) for run, name in ((1, "value_before"), (2, "value_after"))],
+        F.min("run").alias("first_run"), F.max("run").alias("last_run"),
+    )
+    change = F.when(F.col("first_run") == 2, "added").when(F.col("last_run") == 1, "removed")
+    change = change.when(~F.col("value_before").eqNullSafe(F.col("value_after")), "changed")
+    return found.withColumn("change", change).where("change is not null").select(
+        "section", "item", "day", "change", "value_before", "value_after"
+    )
