@@ -2,24 +2,25 @@
 
 The join finds every pair of documents whose shingle sets overlap by at least a threshold:
 
-1. *Signatures* (PartEnum). Sets are put into bands of similar size. Within a band, two
+1. *Equal sets* count as one document from the start.
+2. *Rare shingles*. With all shingles in one fixed order, two similar sets share one of their first ones: the
+   first fifth and one more at 80%. The order puts those first that are rare in the corpus, by a table of
+   hashed counts, so a passage that many texts quote brings few of them together. Most documents share none
+   of their rarest shingles with any other and are done; the rest falls into groups.
+3. *Signatures* (PartEnum). Sets are put into bands of similar size. Within a band, two
    similar sets differ in at most ``k`` shingles. The range of shingle hashes is cut into
    parts, three to a section; with more than ``k / 2`` sections, some section holds at most
    one difference, so two of its three parts are equal in both sets. Every pair of parts of
-   every section is therefore one signature, and similar sets share at least one.
-2. *Candidate groups*. Documents that share a signature are chained together. Texts that only have
-   a passage in common can chain up to large groups; those are taken apart by the rarest shingles
-   of each document, of which similar sets also share at least one.
-3. *Check*. The documents of a group are compared exactly, inside tasks. Only the links that
+   every section is therefore one signature, and similar sets share at least one. Documents of
+   a group stay together only if signatures chain them.
+4. *Check*. The documents of a group are compared exactly, inside tasks. Only the links that
    join two classes leave a task, never all pairs. A large group is cut into blocks, and every
    pair of blocks is one task, so no task grows with the group.
-
-Documents with equal sets count as one from step 2 on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ from postlens.sources.tables import read_table
 # A task compares at most about two blocks; a block has about so many shingles or documents.
 BLOCK_SHINGLES = 1_500_000
 BLOCK_DOCUMENTS = 3_000
-# Groups with more documents are taken apart first.
-LARGE_GROUP = 200
+# Cells of the table of shingle counts.
+COUNT_CELLS = 1 << 18
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
@@ -90,78 +91,84 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNT_CELLS)).astype(np.int64)
+
+
 def _sets_task(length: int):
+    """Size and key of every document's set, and at the end of the task its counts of shingles by cell."""
+
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, counts = ["doc_id", "n_shingles", "set_key", "cell", "n"], np.zeros(COUNT_CELLS, np.int64)
         for chunk in word_chunks(batches, lower=True):
             found = [shingle_set(chunk.of(i), length) for i in range(len(chunk))]
+            counts += np.bincount(_cells(np.concatenate(found)), minlength=COUNT_CELLS)
             keys = [(int(mix(s).sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(s))) if len(s) else (0, 0) for s in found]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    chunk.rows.column("doc_id"),
-                    pa.array([len(s) for s in found], pa.int64()),
-                    pa.array([f"{a:016x}{b:016x}" for a, b in keys], pa.string()),
-                ],
-                ["doc_id", "n_shingles", "set_key"],
-            )
+            sizes, keys = pa.array([len(s) for s in found], pa.int64()), pa.array([f"{a:016x}{b:016x}" for a, b in keys], pa.string())
+            none = pa.nulls(len(found), pa.int64())
+            yield pa.RecordBatch.from_arrays([chunk.rows.column("doc_id"), sizes, keys, none, none], names)
+        held = np.flatnonzero(counts)
+        none = pa.nulls(len(held), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none.cast(pa.string()), pa.array(held), pa.array(counts[held])], names)
 
     return sets
 
 
-def _signatures_task(length: int, percent: int):
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in word_chunks(batches, lower=True):
-            found = [signatures(s, percent) if len(s := shingle_set(chunk.of(i), length)) else s for i in range(len(chunk))]
-            ids = np.repeat(chunk.rows.column("doc_id").to_numpy(zero_copy_only=False), [len(s) for s in found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((np.concatenate(found) >> np.uint64(16)).view(np.int64)), pa.array(ids, pa.int64())],
-                ["signature", "doc_id"],
-            )
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, so many that every similar set has one of them among its own."""
+    order = np.lexsort((shingles, counts[_cells(shingles)]))
+    return shingles[order[: len(shingles) * (100 - percent) // 100 + 1]]
 
-    return sign
 
+def _keys_task(length: int, keys_of: Callable[[np.ndarray], np.ndarray]):
+    """One row for each key that ``keys_of`` gives for a document's set, mixed with its ``group`` if it has one."""
 
-def _shingles_task(length: int):
-    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in word_chunks(batches, lower=True):
-            found = [shingle_set(chunk.of(i), length) for i in range(len(chunk))]
-            ids = np.repeat(chunk.rows.column("doc_id").to_numpy(), [len(s) for s in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["signature", "doc_id"])
-
-    return shingles
-
+            sets = (shingle_set(chunk.of(i), length) for i in range(len(chunk)))
+            found = [keys_of(s) if len(s) else s for s in sets]
+            sizes, rows = [len(s) for s in found], np.concatenate(found)
+            if "group" in chunk.rows.schema.names:
+                rows = mix(rows ^ mix(np.repeat(chunk.rows.column("group").to_numpy().astype(np.uint64), sizes)))
+            ids = np.repeat(chunk.rows.column("doc_id").to_numpy(), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(rows.view(np.int64)), pa.array(ids)], ["key", "doc_id"])
 
-def _rarest(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The rarest shingles of each document, so many that similar sets share one of them."""
-    held = texts.mapInArrow(_shingles_task(words), "signature long, doc_id long")
-    counts = held.groupBy("signature").agg(F.count("*").alias("holders")).where("holders > 1")
-    # Shingles of one document come first in its order; they match nothing and are only counted.
-    shared = held.join(counts, "signature")
-    order = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("signature"))
-    sizes = texts.select("doc_id", "n_shingles").distinct()
-    shared = shared.withColumn("from_last", F.row_number().over(order)).join(sizes, "doc_id")
-    return shared.where(F.col("from_last") >= F.ceil(F.col("n_shingles") * percent / 100)).select("signature", "doc_id")
+    return keys
 
 
 def _chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every document to the first one with the same signature; rows come sorted by both."""
-    last, head = None, None
+    """Link every document to the first one with the same key; rows come sorted by both.
+
+    The first and last key of a task may go on in others, so they are told with their first document.
+    """
+    last, head, ends = None, None, []
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys, ids = batch.column("signature").to_numpy(), batch.column("doc_id").to_numpy()
-        new = np.concatenate(([last is None or keys[0] != last], keys[1:] != keys[:-1]))
-        firsts = np.where(new, np.arange(len(keys)), -1)
-        firsts = np.maximum.accumulate(firsts)
+        keys, ids = batch.column("key").to_numpy(), batch.column("doc_id").to_numpy()
+        new = np.concatenate(([keys[0] != last], keys[1:] != keys[:-1]))
+        firsts = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
         heads = np.where(firsts >= 0, ids[firsts], head if head is not None else 0)
+        if last is None:
+            ends.append((heads[0], keys[0]))
         last, head = keys[-1], heads[-1]
         linked = heads != ids
         pairs = np.unique(np.stack([ids[linked], heads[linked]]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.nulls(pairs.shape[1], pa.int64())], ["a", "b", "key"])
+    if last is not None:
+        heads, keys = (pa.array(column, pa.int64()) for column in zip(*ends, (head, last), strict=True))
+        yield pa.RecordBatch.from_arrays([heads, heads, keys], ["a", "b", "key"])
 
 
-def _chains(signed: DataFrame) -> DataFrame:
-    ordered = signed.repartition("signature").sortWithinPartitions("signature", "doc_id")
-    return ordered.mapInArrow(_chain, "a long, b long").distinct()
+def _groups(keyed: DataFrame) -> DataFrame:
+    """Documents chained together by equal keys: ``doc_id, group``. Those that share no key are left out.
+
+    The rows are cut into even ranges, so a key of many documents is spread over several tasks.
+    """
+    ordered = keyed.checkpoint().repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    chained = ordered.mapInArrow(_chain, "a long, b long, key long").checkpoint()
+    across = chained.where("key is not null").select("a", F.min("a").over(Window.partitionBy("key")).alias("b"))  # two rows for each task
+    return connected_components(chained.where("key is null").select("a", "b").unionByName(across)).toDF("doc_id", "group")
 
 
 def link_classes(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -255,24 +262,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     shared_dir(docs.sparkSession)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = docs.mapInArrow(_sets_task(words), "doc_id long, n_shingles long, set_key string").checkpoint()
+    seen = docs.mapInArrow(_sets_task(words), "doc_id long, n_shingles long, set_key string, cell long, n long").checkpoint()
+    sets = seen.where("cell is null").drop("cell", "n")
     filled = sets.where("n_shingles > 0")
     leaders = filled.groupBy("set_key").agg(F.min("doc_id").alias("leader"))
     members = filled.join(leaders, "set_key").select("doc_id", "leader", "n_shingles").distinct().checkpoint()
-
-    signed = docs.mapInArrow(_signatures_task(words, percent), "signature long, doc_id long")
-    chained = _chains(signed)
-    of = members.select(F.col("doc_id"), "leader")
-    chained = chained.join(of.toDF("a", "leader_a"), "a").join(of.toDF("b", "leader_b"), "b")
-    groups = connected_components(chained.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")))
-
     weights = members.where("doc_id = leader").select("doc_id", "n_shingles")
-    candidates = weights.join(groups.toDF("doc_id", "group"), "doc_id").checkpoint()
-    texts = _likely_among(docs, candidates).join(candidates, "doc_id").checkpoint()
-    large = texts.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") > LARGE_GROUP).select("group")
-    apart = texts.join(large, "group", "left_semi").drop("group")
-    smaller = connected_components(_chains(_rarest(apart, words, percent))).toDF("doc_id", "group")
-    texts = texts.join(large, "group", "left_anti").unionByName(apart.join(smaller, "doc_id"))
+
+    cells = seen.where("cell is not null").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()  # at most COUNT_CELLS rows
+    counts = np.zeros(COUNT_CELLS, np.int64)
+    counts[cells.cell.to_numpy(np.int64)] = cells.n.to_numpy(np.int64)
+    rare = docs.mapInArrow(_keys_task(words, lambda s: rarest(s, counts, percent)), "key long, doc_id long")
+    near = weights.join(_groups(rare.join(weights, "doc_id", "left_semi")), "doc_id").checkpoint()
+    texts = _likely_among(docs, near).join(near, "doc_id").checkpoint()
+    signed = texts.mapInArrow(_keys_task(words, lambda s: signatures(s, percent)), "key long, doc_id long")
+    texts = texts.drop("group").join(_groups(signed), "doc_id")
 
     blocks = texts.groupBy("group").agg(
         F.greatest(

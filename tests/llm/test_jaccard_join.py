@@ -41,8 +41,18 @@ def result(frame):
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_classes_equal_comparing_all_pairs(spark, data_root, size):
     folder = f"{data_root}/{size}"
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    texts = {r.doc_id: r.text for r in docs.collect()}
     assert result(near_duplicate_classes(spark, folder)) == brute(texts, 4, 85)
+    assert result(similar_documents(docs)) == brute(texts, 5, 80)
+
+
+def test_a_very_long_text_and_its_near_copy(make_docs):
+    draw = random.Random(9)
+    text = [f"w{draw.randrange(10**9)}" for _ in range(150_000)]
+    other = [word if i % 400 else "new" for i, word in enumerate(text)]
+    rows = [" ".join(text), " ".join(other), " ".join(text[:3_000])]
+    assert {i: c for i, (_, c) in result(similar_documents(make_docs(rows))).items()} == {0: 0, 1: 0, 2: 2}
 
 
 def test_odd_texts_and_chains(make_docs):
@@ -57,8 +67,7 @@ def test_odd_texts_and_chains(make_docs):
     assert result(similar_documents(docs)) == brute(dict(enumerate(rows)), 5, 80)
 
 
-def test_large_groups_are_taken_apart_without_loss(spark, data_root, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "LARGE_GROUP", 1)
+def test_groups_are_compared_in_blocks_without_loss(spark, data_root, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 2)
     folder = f"{data_root}/sf0.01"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
