@@ -4,9 +4,10 @@ The join finds every pair of documents whose shingle sets overlap by at least a
 
 1. *Equal sets* count as one document from the start.
 2. *Rare shingles*. With all shingles in one fixed order, two similar sets share one of their first ones: the
-   first fifth and one more at 80%. The order puts those first that are rare in the corpus, by a table of
-   hashed counts, so a passage that many texts quote brings few of them together. Most documents share none
-   of their rarest shingles with any other and are done; the rest falls into groups.
+   first fifth and one more at 80%. The order puts those first that occur once, then those that are rare in
+   the corpus, so a passage that many texts quote brings few of them together. Most documents share none
+   of their rarest shingles with any other and are done; the rest falls into groups. Both facts come from
+   hashed tables of fixed size. Full tables rule out fewer documents at this step, but never a similar one.
 3. *Signatures* (PartEnum). Sets are put into bands of similar size. Within a band, two
    similar sets differ in at most ``k`` shingles. The range of shingle hashes is cut into
    parts, three to a section; with more than ``k / 2`` sections, some section holds at most
@@ -29,14 +30,18 @@ from pyspark.sql import functions as F
 
 from postlens.llm.components import connected_components
 from postlens.llm.words import mix, runs, word_chunks
-from postlens.session import shared_dir
+from postlens.session import new_work_dir, shared_dir
 from postlens.sources.tables import read_table
 
 # A task compares at most about two blocks; a block has about so many shingles or documents.
 BLOCK_SHINGLES = 1_500_000
 BLOCK_DOCUMENTS = 3_000
-# Cells of the table of shingle counts.
+# Cells of the table of shingle counts, and of that of the shingles that occur again, which has one bit for each.
 COUNT_CELLS = 1 << 18
+AGAIN_BITS = 28
+SLAB_BITS = 16
+# A task tells which shingles it has seen whenever it has seen so many.
+SEEN_SHINGLES = 1 << 22
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
@@ -95,28 +100,89 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles % np.uint64(COUNT_CELLS)).astype(np.int64)
 
 
+def _bits(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - AGAIN_BITS)).astype(np.int64)
+
+
+SEEN = "doc_id long, n_shingles long, set_key string, cell long, n long, once binary, again binary"
+
+
+def _seen_row(**columns: pa.Array) -> pa.RecordBatch:
+    """Rows of the columns of ``SEEN``, null where not given."""
+    length = len(next(iter(columns.values())))
+    types = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    fields = [column.split() for column in SEEN.split(", ")]
+    return pa.RecordBatch.from_arrays([columns.get(name, pa.nulls(length, types[kind])) for name, kind in fields], [name for name, _ in fields])
+
+
+def _seen_bits(sets: list[np.ndarray]) -> pa.RecordBatch:
+    """For each slab of the table of shingles that occur again, the cells met once and those met more often."""
+    bits, n = np.unique(_bits(np.concatenate(sets)), return_counts=True)
+    slabs, starts = np.unique(bits >> SLAB_BITS, return_index=True)
+    low, ends = (bits & ((1 << SLAB_BITS) - 1)).astype(np.uint16), [*starts[1:], len(bits)]
+    once, again = ([low[i:j][keep[i:j]].tobytes() for i, j in zip(starts, ends, strict=True)] for keep in (n == 1, n > 1))
+    return _seen_row(cell=pa.array(slabs), once=pa.array(once, pa.binary()), again=pa.array(again, pa.binary()))
+
+
 def _sets_task(length: int):
-    """Size and key of every document's set, and at the end of the task its counts of shingles by cell."""
+    """Size and key of every document's set, and the task's counts of shingles by cell and slab."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = ["doc_id", "n_shingles", "set_key", "cell", "n"], np.zeros(COUNT_CELLS, np.int64)
+        counts, held = np.zeros(COUNT_CELLS, np.int64), []
         for chunk in word_chunks(batches, lower=True):
             found = [shingle_set(chunk.of(i), length) for i in range(len(chunk))]
             counts += np.bincount(_cells(np.concatenate(found)), minlength=COUNT_CELLS)
             keys = [(int(mix(s).sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(s))) if len(s) else (0, 0) for s in found]
             sizes, keys = pa.array([len(s) for s in found], pa.int64()), pa.array([f"{a:016x}{b:016x}" for a, b in keys], pa.string())
-            none = pa.nulls(len(found), pa.int64())
-            yield pa.RecordBatch.from_arrays([chunk.rows.column("doc_id"), sizes, keys, none, none], names)
-        held = np.flatnonzero(counts)
-        none = pa.nulls(len(held), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none.cast(pa.string()), pa.array(held), pa.array(counts[held])], names)
+            yield _seen_row(doc_id=chunk.rows.column("doc_id"), n_shingles=sizes, set_key=keys)
+            held += found
+            if sum(map(len, held)) > SEEN_SHINGLES:
+                yield _seen_bits(held)
+                held = []
+        if held:
+            yield _seen_bits(held)
+        full = np.flatnonzero(counts)
+        yield _seen_row(cell=pa.array(full), n=pa.array(counts[full]))
 
     return sets
 
 
-def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+def _again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bits of each slab for the cells met more than once by all tasks; rows come sorted by slab."""
+    slab, met = None, None
+    for batch in batches:
+        for cell, once, again in zip(*(batch.column(name).to_pylist() for name in ("cell", "once", "again")), strict=True):
+            if cell != slab:
+                if met is not None:
+                    yield _slab_row(slab, met)
+                slab, met = cell, np.zeros(1 << SLAB_BITS, np.uint8)
+            once = np.frombuffer(once, np.uint16)
+            met[once] = np.minimum(met[once] + 1, 2)
+            met[np.frombuffer(again, np.uint16)] = 2
+    if met is not None:
+        yield _slab_row(slab, met)
+
+
+def _slab_row(slab: int, met: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([slab]), pa.array([np.packbits(met > 1, bitorder="little").tobytes()])], ["slab", "bits"])
+
+
+def _rarity(seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of shingles by cell, and a bit for each cell of the larger table that was met again: 2 and 32 MB at most."""
+    cells = seen.where("n is not null").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNT_CELLS, np.int64)
+    counts[cells.cell.to_numpy(np.int64)] = cells.n.to_numpy(np.int64)
+    slabs = seen.where("once is not null").select("cell", "once", "again").repartition("cell").sortWithinPartitions("cell")
+    again = np.zeros((1 << (AGAIN_BITS - SLAB_BITS), 1 << (SLAB_BITS - 3)), np.uint8)
+    for row in slabs.mapInArrow(_again, "slab long, bits binary").toLocalIterator():
+        again[row.slab] = np.frombuffer(row.bits, np.uint8)
+    return counts, again.ravel()
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, again: np.ndarray, percent: int) -> np.ndarray:
     """The rarest shingles of a set, so many that every similar set has one of them among its own."""
-    order = np.lexsort((shingles, counts[_cells(shingles)]))
+    bits = _bits(shingles)
+    order = np.lexsort((shingles, counts[_cells(shingles)], again[bits >> 3] >> (bits & 7).astype(np.uint8) & 1))
     return shingles[order[: len(shingles) * (100 - percent) // 100 + 1]]
 
 
@@ -165,7 +231,10 @@ def _groups(keyed: DataFrame) -> DataFrame:
 
     The rows are cut into even ranges, so a key of many documents is spread over several tasks.
     """
-    ordered = keyed.checkpoint().repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    folder = new_work_dir(keyed.sparkSession, "keys")
+    keyed.write.parquet(folder)
+    ordered = keyed.sparkSession.read.schema(keyed.schema).parquet(folder)
+    ordered = ordered.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
     chained = ordered.mapInArrow(_chain, "a long, b long, key long").checkpoint()
     across = chained.where("key is not null").select("a", F.min("a").over(Window.partitionBy("key")).alias("b"))  # two rows for each task
     return connected_components(chained.where("key is null").select("a", "b").unionByName(across)).toDF("doc_id", "group")
@@ -262,17 +331,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     shared_dir(docs.sparkSession)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    seen = docs.mapInArrow(_sets_task(words), "doc_id long, n_shingles long, set_key string, cell long, n long").checkpoint()
-    sets = seen.where("cell is null").drop("cell", "n")
+    seen = docs.mapInArrow(_sets_task(words), SEEN).checkpoint()
+    sets = seen.where("cell is null").select("doc_id", "n_shingles", "set_key")
     filled = sets.where("n_shingles > 0")
     leaders = filled.groupBy("set_key").agg(F.min("doc_id").alias("leader"))
     members = filled.join(leaders, "set_key").select("doc_id", "leader", "n_shingles").distinct().checkpoint()
     weights = members.where("doc_id = leader").select("doc_id", "n_shingles")
 
-    cells = seen.where("cell is not null").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()  # at most COUNT_CELLS rows
-    counts = np.zeros(COUNT_CELLS, np.int64)
-    counts[cells.cell.to_numpy(np.int64)] = cells.n.to_numpy(np.int64)
-    rare = docs.mapInArrow(_keys_task(words, lambda s: rarest(s, counts, percent)), "key long, doc_id long")
+    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(seen))
+    rare = docs.mapInArrow(_keys_task(words, lambda s: rarest(s, *rarity.value, percent)), "key long, doc_id long")
     near = weights.join(_groups(rare.join(weights, "doc_id", "left_semi")), "doc_id").checkpoint()
     texts = _likely_among(docs, near).join(near, "doc_id").checkpoint()
     signed = texts.mapInArrow(_keys_task(words, lambda s: signatures(s, percent)), "key long, doc_id long")
