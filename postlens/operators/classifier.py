@@ -13,6 +13,7 @@ gather per batch.  The resulting ``probs`` struct feeds ``postlens.plans.score``
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -24,8 +25,8 @@ from pyspark.sql import types as T
 
 from postlens.functions.scoring import LABELS, count_tags_in
 
-# Vocabulary cap of the bag-of-words model; the model travels with every task.
-MAX_VOCABULARY = 1 << 16
+# Words are hashed into so many features, so a vocabulary of any size fits the model that travels with every task.
+WORD_FEATURES = 1 << 18
 # Texts are scored in batches of this many rows, each padded to its longest text.
 BATCH_SIZE = 32
 # Tokens beyond this position are ignored, as a transformer's input limit would.
@@ -44,25 +45,30 @@ def feature_tokens(text: Column | None, tags: Column | None = None) -> Column:
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
+def word_features(tokens: Column, width: int = WORD_FEATURES) -> Column:
+    """The feature of every token, as text: its CRC-32 modulo ``width``."""
+    return F.transform(tokens, lambda t: (F.crc32(t.cast("binary")) % width).cast("string"))
+
+
 @dataclass(frozen=True)
 class BagOfWordsModel:
-    """A linear model over token counts: ``softmax(W[tokens].sum() + b)``.
+    """A linear model over counts of hashed tokens: ``softmax(W[features].sum() + b)``.
 
-    ``vocabulary`` maps position -> token, ``weights`` is ``(len(vocabulary), 3)`` and
-    ``intercepts`` has 3 entries; ``labels`` names the output columns in weight order.
+    ``features`` holds the features seen in training, ``weights`` is ``(len(features), 3)`` and ``intercepts`` has
+    3 entries; ``labels`` names the output columns in weight order and ``width`` is the number of features there can be.
     """
 
-    vocabulary: tuple[str, ...]
+    features: tuple[int, ...]
     weights: np.ndarray
     intercepts: np.ndarray
     labels: tuple[str, ...] = LABELS
+    width: int = WORD_FEATURES
 
 
 def train_classifier(
     labeled: DataFrame,
     use_tags: bool = True,
-    vocabulary_size: int = MAX_VOCABULARY,
-    min_df: float = 1.0,
+    width: int = WORD_FEATURES,
     reg_param: float = 0.05,
     use_lemmas: bool = True,
 ) -> tuple[BagOfWordsModel, DataFrame]:
@@ -74,15 +80,15 @@ def train_classifier(
     """
     tokens = feature_tokens(F.col("processed_text") if use_lemmas else None, F.col("tags") if use_tags else None)
     data = labeled.select(
-        tokens.alias("tokens"),
+        word_features(tokens, width).alias("tokens"),
         F.when(F.col("label") == LABELS[0], 0.0).when(F.col("label") == LABELS[1], 1.0).otherwise(2.0).alias("y"),
     )
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, minDF=min_df).fit(data)
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=width).fit(data)
     vectors = cv.transform(data)
     lr = LogisticRegression(
         featuresCol="features", labelCol="y", family="multinomial", regParam=reg_param, maxIter=200
     ).fit(vectors)
-    coef = lr.coefficientMatrix.toArray()  # (classes, vocabulary)
+    coef = lr.coefficientMatrix.toArray()  # (classes, features)
     classes = coef.shape[0]
     weights = np.zeros((len(cv.vocabulary), 3))
     intercepts = np.zeros(3)
@@ -91,7 +97,7 @@ def train_classifier(
     if classes < 3:
         # Classes never seen in training can never win.
         intercepts[classes:] = -1e9
-    model = BagOfWordsModel(tuple(cv.vocabulary), weights, intercepts)
+    model = BagOfWordsModel(tuple(map(int, cv.vocabulary)), weights, intercepts, width=width)
     return model, vectors
 
 
@@ -105,8 +111,8 @@ def make_batch_predictor(model: BagOfWordsModel, max_tokens: int = MAX_TOKENS, u
     """A ``predict_batch_udf`` factory: padded token-id batches -> class probabilities."""
 
     def make_predict_fn():
-        index = {tok: i for i, tok in enumerate(model.vocabulary)}
-        pad = len(model.vocabulary)
+        index = {feature: i for i, feature in enumerate(model.features)}
+        pad = len(model.features)
         table = np.vstack([model.weights, np.zeros((1, model.weights.shape[1]))])
 
         def score(texts, tags):
@@ -115,7 +121,7 @@ def make_batch_predictor(model: BagOfWordsModel, max_tokens: int = MAX_TOKENS, u
                 toks = [t for t in (text or "").split(" ") if t][:max_tokens]
                 if tags is not None and tags[i] is not None:
                     toks = toks + [t for t in str(tags[i]).split(",") if t]
-                rows.append([index.get(t, pad) for t in toks])
+                rows.append([index.get(crc32(t.encode()) % model.width, pad) for t in toks])
             width = max((len(r) for r in rows), default=0)
             ids = np.full((len(rows), max(width, 1)), pad, dtype=np.int64)
             for i, r in enumerate(rows):

@@ -57,3 +57,14 @@ def test_bag_of_words_model_labels_clear_cases(spark):
     scored = classifier.batch_scorer(model)(probe)
     got = {r.post_id: r.l for r in scored.select("post_id", sentiment_label("probs.negative", "probs.neutral", "probs.positive").alias("l")).collect()}
     assert got == {1: "positive", 2: "negative"}
+
+
+def test_no_word_is_lost_however_many_there_are(spark):
+    """Made-up posts whose only telling words are rare: each label has 40,000 words, used once each."""
+    rows = [(i, " ".join(f"{label[:2]}{i}x{k}" for k in range(400)) + f" {label[:2]}", [], 1, label) for i in range(200) for label in ("positive", "negative")]
+    data = spark.createDataFrame(rows, "post_id long, processed_text string, tags array<string>, n_lemmas int, label string")
+    model, _ = classifier.train_classifier(data, use_tags=False)
+    assert len(model.features) > 1 << 16
+    probe = spark.createDataFrame([(r[0], r[1].split()[7], r[4]) for r in rows[:40]], "post_id long, processed_text string, label string")
+    found = classifier.batch_scorer(model)(probe).collect()
+    assert sum((r.probs.positive > r.probs.negative) == (r.label == "positive") for r in found) > 30
