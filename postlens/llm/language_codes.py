@@ -8,7 +8,6 @@ language marks the text as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -23,7 +22,6 @@ from postlens.llm.words import pieces
 from postlens.sources.tables import read_table
 
 TRIGRAMS = 1024
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -119,7 +117,7 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, clear: float = 0.6
         model = shared.value
         for rows in pieces(batches):
             texts = rows.column("text").to_pylist()
-            found = [i for i, t in enumerate(texts) if model.languages and t and LETTER.search(t)]
+            found = [i for i, t in enumerate(texts) if model.languages and t and any(map(str.isalpha, t))]
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             if found:
                 best, scores[found] = model.decode(np.array([trigram_features(texts[i]) for i in found]))

@@ -36,7 +36,7 @@ def test_languages_of_held_out_documents(spark, data_root):
 def test_languages_of_odd_texts(make_docs):
     known = [(i, "the other thing with that", "s", "en") for i in range(5)]
     known += [(i, "der andere und nicht auch", "s", "de") for i in range(5, 10)]
-    docs = make_docs(known + [(10, None, "s", "en"), (11, "12 34 !?", None, None), (12, "", "s", "de"), (13, "the thing", "s", None)])
+    docs = make_docs(known + [(10, None, "s", "en"), (11, "12 34 ½ ² Ⅷ !?", None, None), (12, "", "s", "de"), (13, "the thing", "s", None)])
     found = {r.doc_id: r for r in identify_languages(docs, fit_language_codes(docs)).collect()}
     assert [found[i].lang_pred for i in (0, 9, 10, 11, 12, 13)] == ["en", "de", "und", "und", "und", "en"]
     assert found[11].ambiguous and found[11].lang_score == 0

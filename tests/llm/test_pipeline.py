@@ -42,3 +42,9 @@ def test_rows_with_repeated_or_missing_ids_are_compared(spark, small_dir, make_d
     distinct = corpus_pipeline.one_of_each_class(spark, docs, small_dir).checkpoint()
     left = corpus_pipeline.without_benchmark(spark, distinct, small_dir).collect()
     assert {(r.doc_id, r.text) for r in left} == {(3, one), (5, two), (None, None)} and len(left) == 3
+
+
+def test_rows_without_id_meet_their_target(spark, small_dir, make_docs):
+    docs = make_docs([(None, f"ten words make up this text of no {i} here", "s", "en") for i in range(200)])
+    mixed = corpus_pipeline.mixed_by_weight(spark, docs.withColumn("_row", F.monotonically_increasing_id()), small_dir)
+    assert abs(mixed.count() - 300) <= 1 and mixed.columns == docs.columns
