@@ -5,7 +5,7 @@ columns; the last adds the place in the shards. ``run`` writes the result of eve
 below the shared work folder and reads it again, so a failure costs one stage at most.
 
 The first stage gives every row a number, ``_row``, as ``doc_id`` may repeat or be missing. The
-stages that compare texts go by it, and the last of them drops it.
+stages that compare or mix documents go by it, and the mix drops it.
 """
 
 from __future__ import annotations
@@ -44,14 +44,17 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drop documents that hold a benchmark item."""
     leaks = find_leaks(_by_row(docs), read_table(spark, tables_dir, "benchmark"))
     leaks = leaks.select(F.col("doc_id").alias("_row")).distinct()
-    return docs.join(leaks, "_row", "left_anti").select(docs.columns).drop("_row")
+    return docs.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def mixed_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources, in turn, weigh 3, 1 and 2."""
-    copies = mix_sources(docs, [3, 1, 2]).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    """Repeat or leave out documents so that the sources, in turn, weigh 3, 1 and 2.
+
+    Every row counts for itself, also where its ``doc_id`` is missing or repeats.
+    """
+    copies = mix_sources(docs.withColumn("doc_id", F.col("_row")), [3, 1, 2]).select(F.col("doc_id").alias("_row"), "copies")
+    taken = docs.join(copies.where("copies > 0"), "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return taken.select(docs.columns).drop("_row")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
