@@ -4,7 +4,7 @@
 post's cue-tag counts and text length; ``predict_labels`` applies it inside the JVM.
 ``train_classifier`` fits a bag-of-words logistic regression over each post's lemmas
 (and optionally its tags).  ``BagOfWordsModel`` is the fitted
-model in portable form (vocabulary, weights, intercepts) and ``batch_scorer`` runs any
+model in portable form (features, weights, intercepts) and ``batch_scorer`` runs any
 such model over ``processed_text`` as an Arrow-batched UDF: texts are cut into tokens,
 truncated at the model's token limit, padded per batch and scored with one matrix
 gather per batch.  The resulting ``probs`` struct feeds ``postlens.plans.score``.

@@ -46,7 +46,7 @@ def _assembled(name: str, profile: Profile, rows: DataFrame) -> DataFrame:
 
 
 def annotate_versions(posts: DataFrame, profiles: Sequence[Profile], lemmas: DataFrame) -> DataFrame:
-    """Add ``version_0``, ``version_1``, ... to every post: its ``processed_text``, ``tags`` , ``tags_str`` and ``topics_str``
+    """Add ``version_0``, ``version_1``, ... to every post: its ``processed_text``, ``tags``, ``tags_str`` and ``topics_str``
     under each profile, as ``annotate_posts`` gives them one by one.
 
     The profiles may differ in everything but their letters, which decide what a token is.
