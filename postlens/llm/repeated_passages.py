@@ -3,14 +3,15 @@
 Every word covered by a window of ``window`` words whose exact word sequence also starts
 earlier (in a smaller ``doc_id``, or earlier in the same document) is removed.
 
-1. *Confirm recurring phrases.* Of the eight-word phrases inside every window, the one with the
-   smallest hash is picked, so equal windows pick equal phrases. Phrases picked at two places or
-   more recur. This moves one phrase for about every seven words.
-2. *Locate every occurrence.* Each shard of documents compiles its recurring phrases into an
-   Aho-Corasick automaton and streams its documents through it. A shard has bounded text, and
-   therefore so has its automaton.
-3. *Judge windows.* Only windows around a located phrase can recur. Sorted by hash, every one but
-   the first of its kind marks its words.
+1. *Confirm recurring phrases.* Of the six-word phrases inside every window, the one with the
+   smallest hash is picked, so equal windows pick equal phrases. An aggregate by phrase keeps those
+   picked in two texts or twice in one. This moves one phrase for about every eight words.
+2. *Locate every occurrence.* Documents are dealt into shards of bounded text. Each shard compiles the
+   confirmed phrases of its documents into an Aho-Corasick automaton and streams its documents through
+   it. The phrases come without places; the automaton alone says where they stand.
+3. *Judge windows.* Only windows around a located phrase can recur. A shard settles those that its own
+   documents repeat and sends the first of each kind on, so a passage that all documents share has one
+   row for each shard. Of these, every one but the first marks its words.
 
 Whole copies of a text are settled by their digest and stay out of these steps.
 """
@@ -31,7 +32,9 @@ from postlens.llm.words import pieces, runs, word_chunks
 from postlens.session import shared_dir
 from postlens.sources.tables import read_table
 
-PHRASE = 8
+PHRASE = 6
+# Documents of a shard have about so many words together.
+SHARD_WORDS = 2_000_000
 NOTHING = hashlib.sha256(b"").hexdigest()
 
 
@@ -63,89 +66,79 @@ def picked_phrases(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _phrases_task(window: int):
+    """The picked phrases of every document, once each, and whether it has them twice."""
+
     def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in word_chunks(batches):
-            found = [picked_phrases(chunk.of(i), window) for i in range(len(chunk))]
-            counts = [len(at) for _, at in found]
-            # The same for equal texts: their phrases do not recur for being copied.
-            keys = [(w * (2 * np.arange(len(w), dtype=np.uint64) + np.uint64(1))).sum(dtype=np.uint64) for w in map(chunk.of, range(len(chunk)))]
-            ids = chunk.rows.column("doc_id").to_numpy(zero_copy_only=False)
+            found, twice, sizes, keys = [], [], [], []
+            for i, text in enumerate(_texts(chunk.rows)):
+                hashes, words = chunk.of(i), text.split()
+                picked, at = picked_phrases(hashes, window)
+                _, one, counts = np.unique(picked, return_index=True, return_counts=True)
+                found += [b" ".join(words[p : p + PHRASE]) for p in at[one].tolist()]
+                twice.append(counts > 1)
+                sizes.append(len(one))
+                # The same for equal texts: their phrases do not recur for being copied.
+                keys.append((hashes * (2 * np.arange(len(hashes), dtype=np.uint64) + np.uint64(1))).sum(dtype=np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([h for h, _ in found]).view(np.int64)),
-                    pa.array(np.repeat(np.array(keys, np.uint64), counts).view(np.int64)),
-                    pa.array(np.repeat(ids, counts), pa.int64()),
-                    pa.array(np.concatenate([at for _, at in found]), pa.int32()),
+                    pa.array(found, pa.binary()).cast(pa.string()),
+                    pa.array(np.repeat(chunk.rows.column("shard").to_numpy(), sizes), pa.int32()),
+                    pa.array(np.repeat(np.array(keys, np.uint64), sizes).view(np.int64)),
+                    pa.array(np.concatenate(twice)),
                 ],
-                ["phrase", "text_key", "doc_id", "at"],
+                ["phrase", "shard", "text_key", "twice"],
             )
 
     return phrases
 
 
-def _recurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of phrases found twice or more, of copied texts only in the first; rows come sorted."""
-    run, waiting, known = None, None, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        phrase, key, doc, at = (batch.column(i).to_numpy() for i in range(4))
-        new = np.ones(len(phrase), bool)
-        new[1:] = (phrase[1:] != phrase[:-1]) | (key[1:] != key[:-1])
-        new[0] = run is None or run[:2] != (phrase[0], key[0])
-        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-        leader = np.where(first >= 0, doc[first], run[2] if run else 0)
-        run = (phrase[-1], key[-1], leader[-1])
-        keep = doc == leader
-        phrase, doc, at = phrase[keep], doc[keep], at[keep]
-        if waiting:
-            phrase, doc, at = (np.concatenate(([w], v)) for w, v in zip(waiting, (phrase, doc, at), strict=True))
-        if not len(phrase):
-            continue
-        _, group, counts = np.unique(phrase, return_inverse=True, return_counts=True)
-        many = counts[group] > 1
-        if known is not None:
-            many |= phrase == known
-        known, waiting = (phrase[-1], None) if many[-1] else (None, (phrase[-1], doc[-1], at[-1]))
-        yield pa.RecordBatch.from_arrays([pa.array(doc[many], pa.int64()), pa.array(at[many], pa.int32())], ["doc_id", "at"])
-
-
-def located(texts: list[list[str]], phrases: set[str]) -> Iterator[np.ndarray]:
-    """For each text, given as words, the first word of every occurrence of a phrase."""
+def automaton_of(phrases: Iterable[str]) -> ahocorasick.Automaton:
+    """An automaton that finds whole words only: phrases start and end with a space."""
     automaton = ahocorasick.Automaton()
     for phrase in phrases:
         automaton.add_word(f" {phrase} ", 0)
     automaton.make_automaton()
-    for words in texts:
-        spaces = np.cumsum([len(w) + 1 for w in words])
-        ends = np.fromiter((end for end, _ in automaton.iter(f" {' '.join(words)} ")), np.int64)
-        yield np.searchsorted(spaces, ends) - PHRASE + 1
+    return automaton
+
+
+def located(automaton: ahocorasick.Automaton, words: list[str]) -> np.ndarray:
+    """The first word of every occurrence of a phrase of ``PHRASE`` words."""
+    spaces = np.cumsum([len(w) + 1 for w in words])
+    ends = np.fromiter((end for end, _ in automaton.iter(f" {' '.join(words)} ")), np.int64)
+    return np.searchsorted(spaces, ends) - PHRASE + 1
 
 
 def _windows_task(window: int):
-    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in word_chunks(batches):
-            texts = [[w.decode() for w in text.split()] for text in _texts(chunk.rows)]
-            places = chunk.rows.column("places").to_pylist()
-            phrases = {" ".join(w[p : p + PHRASE]) for w, at in zip(texts, places, strict=True) for p in at}
-            found, starts = [], []
-            for i, at in enumerate(located(texts, phrases)):
-                hashes = runs(chunk.of(i), window)
-                reach = np.zeros(len(texts[i]) + 2, np.int64)
-                np.add.at(reach, np.maximum(at - (window - PHRASE), 0), 1)
-                np.add.at(reach, at + 1, -1)
-                at = np.flatnonzero(np.cumsum(reach)[: len(hashes)])
-                found.append(hashes[at])
-                starts.append(at)
-            ids = np.repeat(chunk.rows.column("doc_id").to_numpy(), [len(s) for s in starts])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate(found).view(np.int64)),
-                    pa.array(ids, pa.int64()),
-                    pa.array(np.concatenate(starts), pa.int32()),
-                ],
-                ["words", "doc_id", "at"],
-            )
+    """Windows around the phrases of a shard: ``words`` is null where the shard itself has an earlier equal one."""
+
+    def windows(docs: pa.Table, wanted: pa.Table) -> pa.Table:
+        docs = docs.filter(pc.is_in(docs["doc_id"], wanted["first_id"].drop_null().combine_chunks()))
+        phrases = wanted["phrase"].drop_null().to_pylist()
+        found, ids, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        if phrases:
+            automaton = automaton_of(phrases)
+            for chunk in word_chunks(docs.select(["doc_id", "text"]).to_batches()):
+                for i, (doc, text) in enumerate(zip(chunk.rows.column("doc_id").to_pylist(), _texts(chunk.rows), strict=True)):
+                    hashes = runs(chunk.of(i), window)
+                    if not len(hashes):
+                        continue
+                    at = located(automaton, [w.decode() for w in text.split()])
+                    reach = np.zeros(len(hashes) + window + 1, np.int64)
+                    np.add.at(reach, np.maximum(at - (window - PHRASE), 0), 1)
+                    np.add.at(reach, at + 1, -1)
+                    at = np.flatnonzero(np.cumsum(reach)[: len(hashes)])
+                    found.append(hashes[at])
+                    ids.append(np.full(len(at), doc, np.int64))
+                    starts.append(at)
+        words, ids, starts = (np.concatenate(column) for column in (found, ids, starts))
+        order = np.lexsort((starts, ids, words))
+        words, ids, starts = words[order], ids[order], starts[order]
+        new = np.ones(len(words), bool)
+        new[1:] = words[1:] != words[:-1]
+        first = np.maximum.accumulate(np.where(new, np.arange(len(words)), 0))
+        later = (ids != ids[first]) | (starts != starts[first])
+        return pa.table([pa.array(words.view(np.int64), mask=later), pa.array(ids), pa.array(starts, pa.int32())], ["words", "doc_id", "at"])
 
     return windows
 
@@ -201,15 +194,21 @@ def cut_repeats(docs: DataFrame, window: int = 20) -> tuple[DataFrame, DataFrame
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
     summary = digests.join(firsts, "digest")
 
-    def places(frame: DataFrame) -> DataFrame:
-        return frame.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-
-    picked = docs.mapInArrow(_phrases_task(window), "phrase long, text_key long, doc_id long, at int")
-    order = ["phrase", "text_key", "doc_id", "at"]
-    recurring = picked.repartition("phrase").sortWithinPartitions(*order).mapInArrow(_recurring, "doc_id long, at int")
-    found = docs.join(places(recurring), "doc_id").mapInArrow(_windows_task(window), "words long, doc_id long, at int")
-    later = found.repartition("words").sortWithinPartitions("words", "doc_id", "at").mapInArrow(_later, "doc_id long, at int")
-    cut = docs.join(places(later), "doc_id").mapInArrow(_cut_task(window), "doc_id long, cut_words long, kept_text string")
+    shards = (digests.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS + 1
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
+    dealt = docs.select("doc_id", "text", shard)
+    recurs = (F.min("text_key") != F.max("text_key")) | F.max("twice")
+    picked = dealt.mapInArrow(_phrases_task(window), "phrase string, shard int, text_key long, twice boolean")
+    confirmed = picked.groupBy("phrase").agg(F.collect_set("shard").alias("shards"), recurs.alias("recurs")).where("recurs")
+    first_ids = summary.where((F.col("copy_of") == F.col("doc_id")) & (F.col("n_words") >= window)).select("doc_id", shard)
+    wanted = confirmed.select(F.explode("shards").alias("shard"), "phrase", F.lit(None).cast("long").alias("first_id")).unionByName(
+        first_ids.select("shard", F.lit(None).cast("string").alias("phrase"), F.col("doc_id").alias("first_id"))
+    )
+    found = dealt.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(_windows_task(window), "words long, doc_id long, at int").checkpoint()
+    heads = found.where("words is not null").repartition("words").sortWithinPartitions("words", "doc_id", "at")
+    later = found.where("words is null").select("doc_id", "at").unionByName(heads.mapInArrow(_later, "doc_id long, at int"))
+    places = later.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    cut = docs.join(places, "doc_id").mapInArrow(_cut_task(window), "doc_id long, cut_words long, kept_text string")
     return summary, cut
 
 

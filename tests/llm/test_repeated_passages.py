@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from postlens.llm.repeated_passages import cut_repeats, located, remove_repeated_passages
+from postlens.llm.repeated_passages import automaton_of, cut_repeats, located, remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -56,6 +56,24 @@ def test_empty_table(make_docs):
 
 
 def test_automaton_finds_overlapping_phrases_at_word_borders():
-    words = "a b c d e f g h a b c d e f g h".split()
-    phrase = "a b c d e f g h"
-    assert [list(x) for x in located([words, ["xa", *words[1:8], "hh"]], {phrase, "b c d e f g h a"})] == [[0, 1, 8], []]
+    words = "a b c d e f a b c d e f".split()
+    automaton = automaton_of(["a b c d e f", "b c d e f a"])
+    assert located(automaton, words).tolist() == [0, 1, 6]
+    assert located(automaton, ["xa", *words[1:5], "ff"]).tolist() == []
+
+
+def test_result_comes_from_the_automata(make_docs, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(30))
+    docs = make_docs([passage + " one", passage + " two"])
+    assert [r.cut_words for r in cut_repeats(docs)[1].collect()] == [30]
+    monkeypatch.setattr("postlens.llm.repeated_passages.automaton_of", lambda phrases: automaton_of(["no such phrase"]))
+    assert cut_repeats(docs)[1].collect() == []
+
+
+def test_a_passage_in_many_shards(make_docs, monkeypatch):
+    """The passage is cut everywhere but in the first document, whichever shards the others are in."""
+    monkeypatch.setattr("postlens.llm.repeated_passages.SHARD_WORDS", 100)
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = [f"{passage} n{i} " + " ".join(f"w{i}x{j}" for j in range(i % 7)) for i in range(60)]
+    cut = {r.doc_id: (r.cut_words, r.kept_text) for r in cut_repeats(make_docs(rows))[1].collect()}
+    assert cut == {i: (removed, kept) for i, (_, removed, kept) in brute(dict(enumerate(rows)), 20).items() if removed}
