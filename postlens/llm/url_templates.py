@@ -57,12 +57,10 @@ def with_rule(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     return pages.select("*", named.alias("rule"), verdict.alias("rule_verdict"))
 
 
-def _template() -> Column:
-    """Path segments with the varying ones as wildcards: digits, or long mixes of digits and letters."""
-    return F.transform(
-        F.split("path", "/"),
-        lambda s: F.regexp_replace(F.regexp_replace(s, r"\d+", ANY), r"^(?=.*\*)[0-9a-fA-F*-]{8,}(?=$|\.)", ANY),
-    )
+def template_of(path: Column) -> Column:
+    """Segments of ``path`` with the varying ones as wildcards: long hexadecimal names with a digit, and numbers."""
+    name = r"^(?=[^.]*\d)[0-9a-fA-F-]{8,}(?=$|\.)"
+    return F.transform(F.split(path, "/"), lambda s: F.regexp_replace(F.regexp_replace(s, name, ANY), r"\d+", ANY))
 
 
 def _with_any(segments: str, place: int) -> Column:
@@ -74,20 +72,21 @@ def reject_templates(
 ) -> DataFrame:
     """``host, template, rejected, purity`` for ``labelled(host, template, bad)``.
 
-    ``bad`` is 1, 0 or null for pages without a label. Branches are merged at every level of the paths.
-    Two rates are similar if they are within ``distance`` standard errors. A branch starts from the bad share of its templates over all hosts, and that from
-    the bad share of all labelled pages, each counted as ``prior_pages`` pages. Templates without a
+    ``bad`` is 1, 0 or null for pages without a label. Branches are merged at every level
+    where labelled paths of a host differ. Two rates are similar if they are within ``distance`` standard
+    errors. A branch starts from the bad share of its templates over all hosts, and that from the bad share of all labelled pages, each counted as ``prior_pages`` pages. Templates without a
     label on any host are not rejected.
     """
     counts = labelled.groupBy("host", "template").agg(
         F.count("bad").alias("known"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
     )
     tree = counts.withColumn("merged", F.col("template")).checkpoint()
-    # Only labelled templates of one host and one length can agree; longer paths have nothing to merge.
-    lengths = tree.where("known > 0").groupBy("host", F.size("template").alias("length")).count().where("count > 1")
-    longest = lengths.agg(F.max("length")).first()[0] or 0
-    for level in range(2, longest + 1):  # a path starts with an empty segment
-        rest = _with_any("merged", level - 1)
+    # Only labelled templates of one host and one length can agree, and only where their segments differ.
+    segments = tree.where("known > 0").select("host", F.size("template").alias("length"), F.posexplode("template").alias("place", "segment"))
+    differ = segments.groupBy("host", "length", "place").agg((F.min("segment") != F.max("segment")).alias("differ")).where("differ")
+    for place in sorted(r.place for r in differ.select("place").distinct().collect()):
+        level = place + 1
+        rest = _with_any("merged", place)
         nodes = tree.groupBy("host", "merged").agg(F.sum("known").alias("n"), F.sum("bad").alias("b"))
         nodes = nodes.where(F.size("merged") >= level).withColumn("parent", rest)
         siblings = Window.partitionBy("host", "parent")
@@ -122,7 +121,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     ``://`` have an empty host and path. Other columns are ignored; repeated rows stay.
     """
     shared_dir(pages.sparkSession)
-    rows = with_rule(with_address(pages.select("page_id", "url")), rules).withColumn("template", _template())
+    rows = with_rule(with_address(pages.select("page_id", "url")), rules).withColumn("template", template_of(F.col("path")))
     bad = F.when(F.col("rule_verdict") == "block", 1).when(F.col("rule_verdict") == "allow", 0)
     judged = reject_templates(rows.select("host", "template", bad.alias("bad")))
     method = F.when(F.coalesce("rejected", F.lit(False)), "block").otherwise("allow")

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from postlens.llm.line_rules import apply_line_rules, judge_lines
-from postlens.llm.url_templates import Rule, filter_urls, judge_urls, reject_templates
+from postlens.llm.url_templates import Rule, filter_urls, judge_urls, reject_templates, template_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -104,3 +104,9 @@ def test_pages_outside_the_rules_are_rejected_too(spark, data_root):
     verdicts = {(r.path.split("/")[1], r.verdict) for r in rows}
     # Labelled pages below /es/ are all bad, those below /en/ all good.
     assert ("es", "block") in verdicts and ("en", "allow") in verdicts and ("en", "block") not in verdicts
+
+
+def test_identifiers_become_wildcards(spark):
+    segments = {"9f86d081": "*", "12345678ab": "*", "9f86d081.html": "*.html", "2024-01-31": "*", "page12": "page*", "deadbeef": "deadbeef", "news": "news", "": ""}
+    frame = spark.createDataFrame([(s,) for s in segments], "path string")
+    assert {r.path: r.template for r in frame.select("path", template_of(frame.path).alias("template")).collect()} == {s: [t] for s, t in segments.items()}
