@@ -74,7 +74,8 @@ def reject_templates(
 
     ``bad`` is 1, 0 or null for pages without a label. Branches are merged at every level
     where labelled paths of a host differ. Two rates are similar if they are within ``distance`` standard
-    errors. A branch starts from the bad share of its templates over all hosts, and that from the bad share of all labelled pages, each counted as ``prior_pages`` pages. Templates without a
+    errors. A branch starts from the bad share of its templates over all hosts, and that from the bad
+    share of all labelled pages, each counted as ``prior_pages`` pages. Templates without a
     label on any host are not rejected.
     """
     counts = labelled.groupBy("host", "template").agg(
