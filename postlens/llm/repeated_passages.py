@@ -3,12 +3,12 @@
 Every word covered by a window of ``window`` words whose exact word sequence also starts
 earlier (in a smaller ``doc_id``, or earlier in the same document) is removed.
 
-1. *Confirm recurring phrases.* Of the six-word phrases inside every window, the one with the
+1. *Confirm recurring phrases.* Of the eight-word phrases inside every window, the one with the
    smallest hash is picked, so equal windows pick equal phrases. An aggregate by phrase keeps those
-   picked in two texts or twice in one. This moves one phrase for about every eight words.
+   picked in two texts or twice in one. This moves one hash for about every seven words.
 2. *Locate every occurrence.* Documents are dealt into shards of bounded text. Each shard compiles the
    confirmed phrases of its documents into an Aho-Corasick automaton and streams its documents through
-   it. The phrases come without places; the automaton alone says where they stand.
+   it. Phrases are confirmed without places; the automaton says where they stand.
 3. *Judge windows.* Only windows around a located phrase can recur. A shard settles those that its own
    documents repeat and sends the first of each kind on, so a passage that all documents share has one
    row for each shard. Of these, every one but the first marks its words.
@@ -32,7 +32,7 @@ from postlens.llm.words import pieces, runs, word_chunks
 from postlens.session import shared_dir
 from postlens.sources.tables import read_table
 
-PHRASE = 6
+PHRASE = 8
 # Documents of a shard have about so many words together.
 SHARD_WORDS = 2_000_000
 NOTHING = hashlib.sha256(b"").hexdigest()
@@ -66,26 +66,21 @@ def picked_phrases(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _phrases_task(window: int):
-    """The picked phrases of every document, once each, and whether it has them twice."""
+    """Hashes of the picked phrases of every document, once each, and whether it has them twice."""
 
     def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in word_chunks(batches):
-            found, twice, sizes, keys = [], [], [], []
-            for i, text in enumerate(_texts(chunk.rows)):
-                hashes, words = chunk.of(i), text.split()
-                picked, at = picked_phrases(hashes, window)
-                _, one, counts = np.unique(picked, return_index=True, return_counts=True)
-                found += [b" ".join(words[p : p + PHRASE]) for p in at[one].tolist()]
-                twice.append(counts > 1)
-                sizes.append(len(one))
-                # The same for equal texts: their phrases do not recur for being copied.
-                keys.append((hashes * (2 * np.arange(len(hashes), dtype=np.uint64) + np.uint64(1))).sum(dtype=np.uint64))
+            words = [chunk.of(i) for i in range(len(chunk))]
+            found = [np.unique(picked_phrases(w, window)[0], return_counts=True) for w in words]
+            sizes = [len(phrase) for phrase, _ in found]
+            # The same for equal texts: their phrases do not recur for being copied.
+            keys = [(w * (2 * np.arange(len(w), dtype=np.uint64) + np.uint64(1))).sum(dtype=np.uint64) for w in words]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(found, pa.binary()).cast(pa.string()),
+                    pa.array(np.concatenate([phrase for phrase, _ in found]).view(np.int64)),
                     pa.array(np.repeat(chunk.rows.column("shard").to_numpy(), sizes), pa.int32()),
                     pa.array(np.repeat(np.array(keys, np.uint64), sizes).view(np.int64)),
-                    pa.array(np.concatenate(twice)),
+                    pa.array(np.concatenate([n > 1 for _, n in found])),
                 ],
                 ["phrase", "shard", "text_key", "twice"],
             )
@@ -102,61 +97,88 @@ def automaton_of(phrases: Iterable[str]) -> ahocorasick.Automaton:
     return automaton
 
 
-def located(automaton: ahocorasick.Automaton, words: list[str]) -> np.ndarray:
+def located(automaton: ahocorasick.Automaton, text: str) -> np.ndarray:
     """The first word of every occurrence of a phrase of ``PHRASE`` words."""
+    words = [w.decode() for w in text.encode().split()]  # bytes split at space and bytes 9 to 13 only
     spaces = np.cumsum([len(w) + 1 for w in words])
     ends = np.fromiter((end for end, _ in automaton.iter(f" {' '.join(words)} ")), np.int64)
     return np.searchsorted(spaces, ends) - PHRASE + 1
 
 
+def _first_of_kind(words: np.ndarray) -> np.ndarray:
+    """For each of the sorted values, the place of the first equal one."""
+    new = np.ones(len(words), bool)
+    new[1:] = words[1:] != words[:-1]
+    return np.maximum.accumulate(np.where(new, np.arange(len(words)), 0))
+
+
 def _windows_task(window: int):
-    """Windows around the phrases of a shard: ``words`` is null where the shard itself has an earlier equal one."""
+    """Windows around the confirmed phrases of a shard.
+
+    The first of each kind comes with the hash of its words. Those that the shard has earlier are
+    certain to go: they come as runs from ``at`` to ``last``, with any number for ``words``.
+    """
 
     def windows(docs: pa.Table, wanted: pa.Table) -> pa.Table:
         docs = docs.filter(pc.is_in(docs["doc_id"], wanted["first_id"].drop_null().combine_chunks()))
-        phrases = wanted["phrase"].drop_null().to_pylist()
+        confirmed = np.sort(wanted["phrase"].drop_null().to_numpy().view(np.uint64))
+        chunks = list(word_chunks(docs.select(["doc_id", "text"]).to_batches())) if len(confirmed) else []
+        phrases = set()
+        for chunk in chunks:
+            for i, text in enumerate(_texts(chunk.rows)):
+                picked, at = picked_phrases(chunk.of(i), window)
+                at = at[confirmed[np.searchsorted(confirmed[:-1], picked)] == picked].tolist()
+                words = text.split() if at else []
+                phrases.update(b" ".join(words[p : p + PHRASE]).decode() for p in at)
+        automaton = automaton_of(phrases) if phrases else None
         found, ids, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        if phrases:
-            automaton = automaton_of(phrases)
-            for chunk in word_chunks(docs.select(["doc_id", "text"]).to_batches()):
-                for i, (doc, text) in enumerate(zip(chunk.rows.column("doc_id").to_pylist(), _texts(chunk.rows), strict=True)):
-                    hashes = runs(chunk.of(i), window)
-                    if not len(hashes):
-                        continue
-                    at = located(automaton, [w.decode() for w in text.split()])
-                    reach = np.zeros(len(hashes) + window + 1, np.int64)
-                    np.add.at(reach, np.maximum(at - (window - PHRASE), 0), 1)
-                    np.add.at(reach, at + 1, -1)
-                    at = np.flatnonzero(np.cumsum(reach)[: len(hashes)])
-                    found.append(hashes[at])
-                    ids.append(np.full(len(at), doc, np.int64))
-                    starts.append(at)
+        for chunk in chunks if automaton else []:
+            for i, (doc, text) in enumerate(zip(chunk.rows.column("doc_id").to_pylist(), _texts(chunk.rows), strict=True)):
+                hashes = runs(chunk.of(i), window)
+                if not len(hashes):
+                    continue
+                at = located(automaton, text.decode())
+                reach = np.zeros(len(hashes) + window + 1, np.int64)
+                np.add.at(reach, np.maximum(at - (window - PHRASE), 0), 1)
+                np.add.at(reach, at + 1, -1)
+                at = np.flatnonzero(np.cumsum(reach)[: len(hashes)])
+                found.append(hashes[at])
+                ids.append(np.full(len(at), doc, np.int64))
+                starts.append(at)
         words, ids, starts = (np.concatenate(column) for column in (found, ids, starts))
         order = np.lexsort((starts, ids, words))
         words, ids, starts = words[order], ids[order], starts[order]
-        new = np.ones(len(words), bool)
-        new[1:] = words[1:] != words[:-1]
-        first = np.maximum.accumulate(np.where(new, np.arange(len(words)), 0))
+        first = _first_of_kind(words)
         later = (ids != ids[first]) | (starts != starts[first])
-        return pa.table([pa.array(words.view(np.int64), mask=later), pa.array(ids), pa.array(starts, pa.int32())], ["words", "doc_id", "at"])
+        heads = first == np.arange(len(words))
+        gone = np.flatnonzero(later)
+        gone = gone[np.lexsort((starts[gone], ids[gone]))]
+        breaks = np.flatnonzero((np.diff(ids[gone]) != 0) | (np.diff(starts[gone]) > 1)) + 1
+        begin, end = (gone[at] for at in (np.concatenate(([0], breaks)), np.concatenate((breaks, [len(gone)])) - 1)) if len(gone) else (gone, gone)
+        last = pa.concat_arrays([pa.nulls(int(heads.sum()), pa.int32()), pa.array(starts[end], pa.int32())])
+        rows = np.concatenate((np.flatnonzero(heads), begin))
+        return pa.table([pa.array(words[rows].view(np.int64)), pa.array(ids[rows]), pa.array(starts[rows], pa.int32()), last], ["words", "doc_id", "at", "last"])
 
     return windows
 
 
 def _later(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows whose words also start earlier; rows come sorted by words, document and place."""
-    last = None
+    """Runs of windows whose words also start earlier; rows come sorted by words, document and place."""
+    known = None
     for batch in batches:
+        certain = pc.is_valid(batch.column("last"))
+        yield batch.filter(certain).select(["doc_id", "at", "last"])
+        batch = batch.filter(pc.invert(certain))
         if not batch.num_rows:
             continue
         words, doc, at = (batch.column(i).to_numpy() for i in range(3))
-        new = np.concatenate(([last is None or last[0] != words[0]], words[1:] != words[:-1]))
-        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-        first_doc = np.where(first >= 0, doc[first], last[1] if last else 0)
-        first_at = np.where(first >= 0, at[first], last[2] if last else 0)
-        last = (words[-1], first_doc[-1], first_at[-1])
-        later = (doc != first_doc) | (at != first_at)
-        yield pa.RecordBatch.from_arrays([pa.array(doc[later]), pa.array(at[later])], ["doc_id", "at"])
+        if known:  # the first of the kind that the last batch ended with
+            words, doc, at = (np.concatenate(([k], v)) for k, v in zip(known, (words, doc, at), strict=True))
+        first = _first_of_kind(words)
+        known = (words[-1], doc[first[-1]], at[first[-1]])
+        later = (doc != doc[first]) | (at != at[first])
+        places = pa.array(at[later], pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.array(doc[later]), places, places], ["doc_id", "at", "last"])
 
 
 def _cut_task(window: int):
@@ -164,11 +186,11 @@ def _cut_task(window: int):
         for rows in pieces(batches):
             ids, texts = rows.column("doc_id"), _texts(rows)
             kept, removed = [], []
-            for text, at in zip(texts, rows.column("places"), strict=True):
-                words, at = text.split(), at.values.to_numpy()
+            for text, places in zip(texts, rows.column("places"), strict=True):
+                words, (at, last) = text.split(), (side.to_numpy() for side in places.values.flatten())
                 change = np.zeros(len(words) + window + 1, np.int64)
                 np.add.at(change, at, 1)
-                np.add.at(change, at + window, -1)
+                np.add.at(change, last + window, -1)
                 stays = np.cumsum(change)[: len(words)] == 0
                 kept.append(b" ".join([words[i] for i in np.flatnonzero(stays)]).decode())
                 removed.append(len(words) - int(stays.sum()))
@@ -198,16 +220,15 @@ def cut_repeats(docs: DataFrame, window: int = 20) -> tuple[DataFrame, DataFrame
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
     dealt = docs.select("doc_id", "text", shard)
     recurs = (F.min("text_key") != F.max("text_key")) | F.max("twice")
-    picked = dealt.mapInArrow(_phrases_task(window), "phrase string, shard int, text_key long, twice boolean")
+    picked = dealt.mapInArrow(_phrases_task(window), "phrase long, shard int, text_key long, twice boolean")
     confirmed = picked.groupBy("phrase").agg(F.collect_set("shard").alias("shards"), recurs.alias("recurs")).where("recurs")
     first_ids = summary.where((F.col("copy_of") == F.col("doc_id")) & (F.col("n_words") >= window)).select("doc_id", shard)
     wanted = confirmed.select(F.explode("shards").alias("shard"), "phrase", F.lit(None).cast("long").alias("first_id")).unionByName(
-        first_ids.select("shard", F.lit(None).cast("string").alias("phrase"), F.col("doc_id").alias("first_id"))
+        first_ids.select("shard", F.lit(None).cast("long").alias("phrase"), F.col("doc_id").alias("first_id"))
     )
-    found = dealt.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(_windows_task(window), "words long, doc_id long, at int").checkpoint()
-    heads = found.where("words is not null").repartition("words").sortWithinPartitions("words", "doc_id", "at")
-    later = found.where("words is null").select("doc_id", "at").unionByName(heads.mapInArrow(_later, "doc_id long, at int"))
-    places = later.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    found = dealt.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(_windows_task(window), "words long, doc_id long, at int, last int")
+    later = found.repartition(F.when(F.col("last").isNull(), F.col("words")).otherwise(F.xxhash64("doc_id", "at"))).sortWithinPartitions("words", "doc_id", "at").mapInArrow(_later, "doc_id long, at int, last int")
+    places = later.groupBy("doc_id").agg(F.collect_list(F.struct("at", "last")).alias("places"))
     cut = docs.join(places, "doc_id").mapInArrow(_cut_task(window), "doc_id long, cut_words long, kept_text string")
     return summary, cut
 

@@ -56,10 +56,9 @@ def test_empty_table(make_docs):
 
 
 def test_automaton_finds_overlapping_phrases_at_word_borders():
-    words = "a b c d e f a b c d e f".split()
-    automaton = automaton_of(["a b c d e f", "b c d e f a"])
-    assert located(automaton, words).tolist() == [0, 1, 6]
-    assert located(automaton, ["xa", *words[1:5], "ff"]).tolist() == []
+    automaton = automaton_of(["a b c d e f g h", "b c d e f g h a"])
+    assert located(automaton, "a b c\td e f g h  a b c d e f g h").tolist() == [0, 1, 8]
+    assert located(automaton, "xa b c d e f g hh").tolist() == []
 
 
 def test_result_comes_from_the_automata(make_docs, monkeypatch):
