@@ -182,19 +182,23 @@ def _later(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_task(window: int):
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches):
-            ids, texts = rows.column("doc_id"), _texts(rows)
-            kept, removed = [], []
-            for text, places in zip(texts, rows.column("places"), strict=True):
-                words, (at, last) = text.split(), (side.to_numpy() for side in places.values.flatten())
+    """The texts of a shard without the words of the windows in ``places``."""
+
+    def cut(docs: pa.Table, places: pa.Table) -> pa.Table:
+        gone = dict(zip(places["doc_id"].to_pylist(), places["places"].combine_chunks(), strict=True)) if len(places) else {}
+        docs = docs.filter(pc.is_in(docs["doc_id"], pa.array(list(gone), pa.int64())))
+        ids, kept, removed = [], [], []
+        for rows in docs.select(["doc_id", "text"]).to_batches():
+            for doc, text in zip(rows.column("doc_id").to_pylist(), _texts(rows), strict=True):
+                words, (at, last) = text.split(), (side.to_numpy() for side in gone[doc].values.flatten())
                 change = np.zeros(len(words) + window + 1, np.int64)
                 np.add.at(change, at, 1)
                 np.add.at(change, last + window, -1)
                 stays = np.cumsum(change)[: len(words)] == 0
+                ids.append(doc)
                 kept.append(b" ".join([words[i] for i in np.flatnonzero(stays)]).decode())
                 removed.append(len(words) - int(stays.sum()))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "cut_words", "kept_text"])
+        return pa.table([pa.array(ids, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "cut_words", "kept_text"])
 
     return cut
 
@@ -229,7 +233,9 @@ def cut_repeats(docs: DataFrame, window: int = 20) -> tuple[DataFrame, DataFrame
     found = dealt.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(_windows_task(window), "words long, doc_id long, at int, last int")
     later = found.repartition(F.when(F.col("last").isNull(), F.col("words")).otherwise(F.xxhash64("doc_id", "at"))).sortWithinPartitions("words", "doc_id", "at").mapInArrow(_later, "doc_id long, at int, last int")
     places = later.groupBy("doc_id").agg(F.collect_list(F.struct("at", "last")).alias("places"))
-    cut = docs.join(places, "doc_id").mapInArrow(_cut_task(window), "doc_id long, cut_words long, kept_text string")
+    # Dealt as before, so the texts are exchanged once for both steps.
+    placed = places.select("doc_id", "places", shard)
+    cut = dealt.groupBy("shard").cogroup(placed.groupBy("shard")).applyInArrow(_cut_task(window), "doc_id long, cut_words long, kept_text string")
     return summary, cut
 
 
