@@ -17,7 +17,7 @@ from postlens.functions import dates as date_fns
 from postlens.functions import tags as tag_fns
 from postlens.functions import text as text_fns
 from postlens.functions.scoring import count_tags_in
-from postlens.operators import checks, classifier, dedupe, labels, sketches, tokens
+from postlens.operators import checks, classifier, dedupe, labels, sketches, tokens, trends
 from postlens.plans import report
 from postlens.plans.preprocess import preprocess_posts
 from postlens.profile import RUSSIAN_LETTERS, WIDE_LETTERS, Profile
@@ -450,6 +450,11 @@ def lexicon_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rising_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a brand's posts use more than in the three months before and that no topic covers."""
+    return trends.rising_lemmas(preprocessed(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
+
+
 def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a classifier on consensus-labelled posts and predict the held-out fifth.
 
