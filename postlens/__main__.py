@@ -23,7 +23,7 @@ from postlens.plans import jobs, report
 from postlens.plans.preprocess import run_preprocess
 from postlens.plans.score import run_score
 from postlens.sources.posts import read_post_files
-from postlens.sources.stage import read_stage_table
+from postlens.sources.stage import declared_schema, read_stage_table
 from postlens.sources.tables import load_profile, read_table
 
 
@@ -66,11 +66,12 @@ def main(argv=None) -> None:
         )
         print(result)
     elif args.command == "score":
-        pre = read_stage_table(spark, args.preprocessed)
+        profile = load_profile(spark, args.tables_dir)
+        pre = read_stage_table(spark, args.preprocessed, declared_schema(profile.topics))
         consensus = labels.label_consensus(read_table(spark, args.tables_dir, "sentiment_labels"))
         judged = pre.join(consensus.filter(F.col("label").isNotNull()).select("post_id", "label"), "post_id")
         model, _ = classifier.train_classifier(judged, use_tags=False)
-        run_score(pre, classifier.batch_scorer(model), load_profile(spark, args.tables_dir), args.out)
+        run_score(pre, classifier.batch_scorer(model), profile, args.out)
     else:
         filters = report.ReportFilters(
             sentiments=tuple(args.sentiment) if args.sentiment is not None else None,

@@ -2,7 +2,7 @@
 
 ``annotate_posts`` is the whole text stage.  Its plan is:
 
-1. hash-partition the posts on ``post_id`` (the only shuffle of the text);
+1. hash-partition the posts on ``post_id``, once for their tokens and once for the result;
 2. cut tokens, explode, join the lemma table (broadcast when small), derive token tags;
 3. regroup tokens per post; the rows are already partitioned on ``post_id``, so this
    aggregation and the join back to the posts run without another exchange;
@@ -80,7 +80,6 @@ def annotate_posts(
     lemmas: DataFrame,
     text_col: str = "combined_text",
     parse: DataFrame | None = None,
-    broadcast_lemmas: bool | None = None,
     materialize: bool = False,
 ) -> DataFrame:
     """Add ``processed_text, n_lemmas, tags, topics, tags_str, topics_str`` to every post.
@@ -106,7 +105,6 @@ def annotate_posts(
         lemmas,
         text_col=text_col,
         heads=heads,
-        broadcast_lemmas=broadcast_lemmas,
     )
     ann = assemble_tokens(features)
     base = by_post.withColumn("_lowered", lowercase(F.col(text_col))).withColumn(

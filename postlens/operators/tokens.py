@@ -9,8 +9,7 @@ Two representations are used, chosen by what each step needs:
   shuffle.
 * **token rows** (``token_features``): the arrays exploded into one row per token, so
   the lemma table can be *joined* rather than shipped to every task as a map.  The
-  lemma table is broadcast when it is provably small and joined with a salted shuffle
-  otherwise.  Rows keep the post partitioning of their input, so regrouping them per
+  join fits the table's size.  Rows keep the post partitioning of their input, so regrouping them per
   post (``postlens.operators.annotate``) needs no further shuffle.
 """
 
@@ -22,10 +21,6 @@ from pyspark.sql import functions as F
 from postlens.functions.text import collapse_elongation, tokens_of
 from postlens.profile import Profile
 
-# Lemma tables with at most this many rows are broadcast to every task.
-MAX_BROADCAST_LEMMAS = 2_000_000
-# Number of salt buckets used when the lemma table is too big to broadcast.
-LEMMA_JOIN_SALTS = 32
 # Topics are carried as bits of longs, so many in each.
 TOPICS_PER_MASK = 62
 
@@ -135,34 +130,17 @@ def dedupe_lemmas(lemmas: DataFrame) -> DataFrame:
     return lemmas.groupBy("word").agg(F.min("lemma").alias("lemma"))
 
 
-def lemma_table_is_small(lemmas: DataFrame, max_rows: int = MAX_BROADCAST_LEMMAS) -> bool:
-    """True when the lemma table has at most ``max_rows`` rows (checked by a bounded count)."""
-    return lemmas.limit(max_rows + 1).count() <= max_rows
-
-
-def lemmatize(tokens: DataFrame, lemmas: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def lemmatize(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
     """Add ``lemma``: the lemma-table entry of ``normalized``, else ``normalized`` itself.
 
-    The table is deduplicated on ``word`` first.  When it is small it is broadcast, which
-    keeps the token rows where they are (no shuffle).  Otherwise both sides are shuffled
-    on the word with a salt on the token side, so a very frequent word is spread over
-    ``LEMMA_JOIN_SALTS`` tasks instead of landing in one.
+    The table is deduplicated on ``word`` first.  Spark picks the join by the table's size in bytes: a small
+    one is broadcast, which keeps the token rows where they are; for a large one both sides are shuffled on the
+    word, and adaptive execution splits the partition of a very frequent word.
     """
     table = dedupe_lemmas(lemmas).select(F.col("word").alias("lk_word"), F.col("lemma").alias("lk_lemma"))
-    if broadcast is None:
-        broadcast = lemma_table_is_small(lemmas)
-    if broadcast:
-        joined = tokens.join(F.broadcast(table), tokens["normalized"] == table["lk_word"], "left")
-    else:
-        salted = tokens.withColumn("lk_salt", F.pmod(F.xxhash64("post_id", "pos"), F.lit(LEMMA_JOIN_SALTS)).cast("int"))
-        table = table.withColumn("lk_salt", F.explode(F.sequence(F.lit(0), F.lit(LEMMA_JOIN_SALTS - 1))))
-        joined = salted.join(
-            table,
-            (salted["normalized"] == table["lk_word"]) & (salted["lk_salt"] == table["lk_salt"]),
-            "left",
-        ).drop(table["lk_salt"]).drop("lk_salt")
+    joined = tokens.join(table, tokens["normalized"] == table["lk_word"], "left")
     lemma = F.when(F.col("kept"), F.coalesce(F.col("lk_lemma"), F.col("normalized"))).alias("lemma")
-    return joined.select(*[c for c in joined.columns if c not in ("lk_word", "lk_lemma")], lemma)
+    return joined.select(*tokens.columns, lemma)
 
 
 def topic_masks(final: Column, profile: Profile) -> list[Column]:
@@ -232,7 +210,6 @@ def token_features(
     text_col: str = "combined_text",
     heads: DataFrame | None = None,
     keep=(),
-    broadcast_lemmas: bool | None = None,
 ) -> DataFrame:
     """Every token that reaches lemmatisation or carries a tag, with all token-level results.
 
@@ -249,5 +226,5 @@ def token_features(
     # Stop words and short words carry neither a lemma nor a tag: drop them before the
     # lemma lookup, so neither the join nor the regrouping sees them.
     rows = rows.filter(F.col("kept") | F.col("is_hash") | F.col("brand").isNotNull())
-    rows = lemmatize(rows, lemmas, broadcast=broadcast_lemmas)
+    rows = lemmatize(rows, lemmas)
     return lexicon_features(rows, profile)

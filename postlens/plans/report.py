@@ -104,17 +104,39 @@ def text_length(df: DataFrame) -> DataFrame:
     return df.withColumn("text_length", code_point_length("processed_text"))
 
 
+def daily_figures(filtered: DataFrame) -> DataFrame:
+    """Posts, characters and topics by UTC day and sentiment, from which the report's figures follow.
+
+    One row for each day and sentiment: ``posts``, ``characters`` of the processed texts and the posts of each
+    topic in the topic's own column. Posts without a date have a null ``day``.
+    """
+    return filtered.groupBy(F.col("date").cast("date").alias("day"), "sentiment").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum(code_point_length("processed_text").cast("long")).alias("characters"),
+        *[F.sum(topic).alias(topic) for topic in topic_columns(filtered)],
+    )
+
+
 def kpis(filtered: DataFrame) -> DataFrame:
     """One row: ``posts``, ``avg_length`` (floor of the mean), ``positive_share``, ``negative_share``.
 
-    One aggregation pass.  With no row, ``posts`` is 0 and the rest are null.
+    With no row, ``posts`` is 0 and the rest are null.
     """
-    n = F.count(F.lit(1))
-    return filtered.agg(
+    return kpis_of_figures(daily_figures(filtered))
+
+
+def kpis_of_figures(figures: DataFrame) -> DataFrame:
+    """The KPIs from the sums of ``daily_figures``."""
+    n = F.coalesce(F.sum("posts"), F.lit(0))
+
+    def share(sentiment: str) -> Column:
+        return F.try_divide(F.coalesce(F.sum(F.when(F.col("sentiment") == sentiment, F.col("posts"))), F.lit(0)), n)
+
+    return figures.agg(
         n.alias("posts"),
-        F.floor(F.avg(code_point_length("processed_text"))).cast("long").alias("avg_length"),
-        F.try_divide(F.count_if(F.col("sentiment") == "positive").cast("double"), n).alias("positive_share"),
-        F.try_divide(F.count_if(F.col("sentiment") == "negative").cast("double"), n).alias("negative_share"),
+        F.floor(F.try_divide(F.sum("characters"), n)).cast("long").alias("avg_length"),
+        share("positive").alias("positive_share"),
+        share("negative").alias("negative_share"),
     )
 
 
@@ -248,18 +270,23 @@ def mention_sentiment(scored: DataFrame) -> DataFrame:
 def sentiment_report(scored: DataFrame, filters: ReportFilters = ReportFilters()) -> dict[str, DataFrame]:
     """Every dashboard result for one set of filters, as named DataFrames.
 
-    Facets, the sentiment values and the date bounds read the unfiltered table; the rest
-    read the filtered one.
+    Facets, the sentiment values and the date bounds follow from one pass over the table, the figures from one
+    over the filtered posts; both are kept as small sums in the checkpoint folder. Only the preview reads posts again.
     """
+    shared_dir(scored.sparkSession)
     filtered = apply_filters(scored, filters)
+    choices = scored.groupBy("source", "brand", "sentiment").agg(
+        F.min("post_id").alias("post_id"), F.min("date").alias("first"), F.max("date").alias("last")
+    ).checkpoint()
+    figures = daily_figures(filtered).checkpoint()
     return {
-        "facets": facet_values(scored),
-        "sentiments": sentiment_values(scored),
-        "date_bounds": date_bounds(scored),
-        "kpis": kpis(filtered),
-        "sentiment_counts": sentiment_counts(filtered),
-        "daily_trend": daily_trend(filtered),
-        "topic_ranking": topic_ranking(filtered),
+        "facets": facet_values(choices),
+        "sentiments": sentiment_values(choices),
+        "date_bounds": choices.agg(F.min("first").alias("min_date"), F.max("last").alias("max_date")),
+        "kpis": kpis_of_figures(figures),
+        "sentiment_counts": figures.groupBy("sentiment").agg(F.sum("posts").alias("posts")),
+        "daily_trend": figures.where("day is not null").select("day", "sentiment", "posts"),
+        "topic_ranking": topic_ranking(figures),
         "preview": preview(filtered),
     }
 

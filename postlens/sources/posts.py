@@ -8,10 +8,10 @@ same shape - into the post table every later stage reads.
 
 from __future__ import annotations
 
-import csv
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,8 @@ from postlens.functions.text import MISSING_MARKERS, combine_text, null_if_missi
 POST_FILE_PREFIX = "forum_posts_"
 POST_FILE_SUFFIX = ".csv"
 POST_FILE_GLOB = "forum_posts_*.csv"
+# So many files are asked for their header at a time.
+HEADER_READERS = 16
 
 # Declared types of the known delivery columns; any other column is read as a string.
 DELIVERY_TYPES = {
@@ -86,18 +88,20 @@ def _root_key(root: str) -> str:
 
 
 def _files_by_header(spark: SparkSession, root: str, name_glob: str) -> dict[tuple[str, ...], list[str]]:
-    """The paths of all post files, by the column names in their first line."""
-    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
+    """The paths of all post files, by their column names. Only the first line of each file is read."""
+    found = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
     try:
-        lines = lines.text(root)
+        paths = sorted(unquote(path) for path in found.text(root).inputFiles())
     except AnalysisException:
         return {}
-    lines = lines.where("_metadata.file_block_start = 0").select(
-        decoded_file_path().alias("path"), "value", F.monotonically_increasing_id().alias("id")
-    )
+    # Without multi-line records the reader stops after the header, as no types are inferred.
+    first_line = spark.read.option("header", "true").option("escape", '"')
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        headers = list(readers.map(lambda path: tuple(first_line.csv(path).columns), paths))
     files: dict[tuple[str, ...], list[str]] = {}
-    for row in lines.groupBy("path").agg(F.min_by("value", "id").alias("line")).orderBy("path").collect():
-        files.setdefault(tuple(next(csv.reader([row.line.lstrip("\ufeff")]))), []).append(row.path)
+    for header, path in zip(headers, paths, strict=True):
+        if header:
+            files.setdefault(header, []).append(path)
     return files
 
 

@@ -7,6 +7,8 @@ the integer 7.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,30 @@ from pyspark.sql import types as T
 from postlens.sources.posts import brand_from_path, decoded_file_path
 
 
+# What the preprocessing and the scoring job store for each post, besides one column for each topic.
+PREPROCESSED_COLUMNS = """
+    post_id long, brand string, date timestamp_ntz, source string, combined_text string, processed_text string,
+    tags_str string, topics_str string, title string, post_text string, row_id long, file_name string, line_no long,
+    date_text string, author string, rating string, post_url string, fetched_at timestamp_ntz, n_lemmas int,
+    tags array<string>, topics array<string>
+"""
+SCORE_COLUMNS = """
+    tag_pos int, tag_neg int, score_negative double, score_neutral double, score_positive double,
+    sentiment string, sentiment_confidence double
+"""
+
+
+def declared_schema(topics: Iterable[str], scored: bool = False, added: str = "") -> T.StructType:
+    """The schema of the preprocessed or the scored table under a profile's ``topics``.
+
+    ``added`` declares further columns, such as those that a delivery brought along. Files that lack a
+    declared column give null for it.
+    """
+    flags = ", ".join(f"`{topic}` int" for topic in topics)
+    parts = [PREPROCESSED_COLUMNS, SCORE_COLUMNS if scored else "", flags, added]
+    return T.StructType.fromDDL(", ".join(part for part in parts if part))
+
+
 def stage_schema(spark: SparkSession, path: str, partition_cols=("brand",)) -> T.StructType:
     """The merged schema of a stored stage table, with partition columns as strings."""
     inferred = spark.read.option("mergeSchema", "true").parquet(path).schema
@@ -33,11 +59,11 @@ def read_stage_table(
 ) -> DataFrame:
     """Read a stage table of all brands, file schemas merged by column name.
 
-    With no ``schema`` the merged file schema is used with every partition column
-    declared a string, so brand values come back exactly as written.
+    With a ``schema`` (see ``declared_schema``) no file is opened before the rows are read. Without one, the
+    schemas of all files are merged and every partition column is declared a string, so brand
+    values come back exactly as written.
     """
-    schema = schema or stage_schema(spark, path, partition_cols)
-    return spark.read.schema(schema).option("mergeSchema", "true").parquet(path)
+    return spark.read.schema(schema or stage_schema(spark, path, partition_cols)).parquet(path)
 
 
 def write_brand_partitions(df: DataFrame, path: str, replace_all: bool = False, extra_partitions=()) -> None:

@@ -65,10 +65,15 @@ def test_no_parse_rows_means_nothing_negated(spark):
 
 def test_shuffled_lemma_join_matches_broadcast(spark):
     posts = spark.createDataFrame([(i, t) for i, t, *_ in CASES], "post_id long, combined_text string")
-    a = annotate_posts(posts, golden_profile(), lemmas_df(spark), broadcast_lemmas=True)
-    b = annotate_posts(posts, golden_profile(), lemmas_df(spark), broadcast_lemmas=False, materialize=False)
-    cols = ["post_id", "processed_text", "tags_str", "topics_str"]
-    assert sorted(a.select(cols).collect()) == sorted(b.select(cols).collect())
+    found = []
+    for size in ("10m", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+        try:
+            annotated = annotate_posts(posts, golden_profile(), lemmas_df(spark))
+            found.append(sorted(annotated.select("post_id", "processed_text", "tags_str", "topics_str").collect()))
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found[0] == found[1]
 
 
 def test_wide_letters_keep_latin_aliases(spark):

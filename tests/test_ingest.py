@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import parse_date_utc
 from postlens.plans.preprocess import run_preprocess
+from postlens.sources import posts as post_files
 from postlens.sources.posts import RAW_POSTS_SCHEMA, brand_from_path, ingest_posts, read_post_files
 
 DATES = [
@@ -137,3 +138,18 @@ def test_bad_dates_are_counted_per_run(spark, scratch):
     ]
     assert counts == [1, 0]
     assert spark.read.parquet(f"{scratch}/pre").count() == 2
+
+
+def test_headers_are_read_without_the_file_bodies(spark, scratch):
+    for name, header in (("a+b", "title,date"), ("м 1%", "date,title,more")):
+        with open(f"{scratch}/forum_posts_{name}.csv", "w", encoding="utf-8") as file:
+            file.write("\ufeff" + header + "\n" + '"x ""y""\nz",1,2\n' * 200_000)
+    open(f"{scratch}/forum_posts_empty.csv", "w").close()
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+    before = sum(s.getBytesRead() for s in files.getAllStatistics())
+    found = post_files._files_by_header(spark, scratch, "*.csv")
+    read = sum(s.getBytesRead() for s in files.getAllStatistics()) - before
+    assert {header: [path.rsplit("/", 1)[1] for path in paths] for header, paths in found.items()} == {
+        ("title", "date"): ["forum_posts_a+b.csv"], ("date", "title", "more"): ["forum_posts_м 1%.csv"]
+    }
+    assert read < 1_000_000

@@ -26,8 +26,14 @@ def _posts(spark):
     return spark.createDataFrame(rows, "post_id long, combined_text string")
 
 
-def test_annotation_runs_without_python_and_one_text_shuffle(spark):
-    out = annotate_posts(_posts(spark), golden_profile(), lemmas_df(spark), materialize=True)
+def _stored_lemmas(spark, folder):
+    """The lemmas as a stored table, whose size Spark knows when it plans."""
+    lemmas_df(spark).write.parquet(f"{folder}/lemmas")
+    return spark.read.parquet(f"{folder}/lemmas")
+
+
+def test_annotation_runs_without_python_and_one_text_shuffle(spark, scratch):
+    out = annotate_posts(_posts(spark), golden_profile(), _stored_lemmas(spark, scratch), materialize=True)
     text = plan(out)
     assert not any(node in text for node in PYTHON_NODES)
     assert "BroadcastHashJoin" in text
@@ -37,8 +43,8 @@ def test_annotation_runs_without_python_and_one_text_shuffle(spark):
     assert len(remaining) == 1 and "word" in remaining[0]
 
 
-def test_small_inputs_skip_the_checkpoint(spark):
-    out = annotate_posts(_posts(spark).coalesce(1), golden_profile(), lemmas_df(spark))
+def test_small_inputs_skip_the_checkpoint(spark, scratch):
+    out = annotate_posts(_posts(spark).coalesce(1), golden_profile(), _stored_lemmas(spark, scratch))
     # Without the stored copy both branches exchange the posts on post_id.
     assert len([e for e in exchanges(plan(out)) if "post_id" in e]) == 2
 

@@ -146,3 +146,17 @@ def test_board_names_are_folded(spark):
     df = spark.createDataFrame([(n, "neutral") for n in names], "source string, sentiment string")
     got = {r.board: (r.posts, r.variant_posts) for r in report.sentiment_by_board(df).collect()}
     assert got == {"board": (4, 3), None: (1, 0), "": (1, 1), "bo ard": (1, 0)}
+
+
+def test_report_sections_equal_single_results(scored):
+    filters = ReportFilters(sources=("s1", "s2"))
+    kept = report.apply_filters(scored, filters)
+    single = {
+        "facets": report.facet_values(scored), "sentiments": report.sentiment_values(scored), "date_bounds": report.date_bounds(scored),
+        "kpis": report.kpis(kept), "sentiment_counts": report.sentiment_counts(kept), "daily_trend": report.daily_trend(kept),
+        "topic_ranking": report.topic_ranking(kept), "preview": report.preview(kept),
+    }
+    found = report.sentiment_report(scored, filters)
+    assert found.keys() == single.keys()
+    for name, section in found.items():
+        assert sorted(map(str, section.collect())) == sorted(map(str, single[name].select(section.columns).collect())), name

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from postlens.sources.stage import read_stage_table, union_brand_files, write_brand_partitions
+from postlens.sources.stage import declared_schema, read_stage_table, union_brand_files, write_brand_partitions
 
 
 def test_large_brand_is_written_by_several_tasks(spark, scratch):
@@ -44,3 +44,11 @@ def test_union_by_name_with_differing_files(spark, scratch):
     got = union_brand_files(spark, [f"{scratch}/preprocessed_x.parquet", f"{scratch}/preprocessed_lavka 24.parquet"])
     rows = sorted(tuple(r) for r in got.select("post_id", "brand", "topics_str", "extra_note").collect())
     assert rows == [(1, "x", "t1", "n"), (2, "lavka 24", None, None)]
+
+
+def test_declared_schema_adds_and_fills_columns(spark, scratch):
+    write_brand_partitions(spark.createDataFrame([(1, "007", "t", 1)], "post_id long, brand string, title string, TOPIC_A int"), scratch)
+    write_brand_partitions(spark.createDataFrame([(2, "b", 5)], "post_id long, brand string, score int"), scratch)
+    stored = read_stage_table(spark, scratch, declared_schema(["TOPIC_A"], scored=True, added="score int"))
+    found = sorted(tuple(r) for r in stored.select("post_id", "brand", "title", "TOPIC_A", "score", "sentiment").collect())
+    assert found == [(1, "007", "t", 1, None, None), (2, "b", None, None, 5, None)]
