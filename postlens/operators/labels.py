@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.scoring import fuse_scores, sentiment_label
@@ -120,3 +120,19 @@ def lexicon_candidates(consensus: DataFrame, preprocessed: DataFrame, lexicon: D
         F.when(lean > 0, "positive").when(lean < 0, "negative").alias("leaning"),
         F.try_divide((p + n) * lean * lean, (a + b) * (p + n - a - b) * p * n).alias("chi_square"),
     )
+
+
+def posts_to_label(posts: DataFrame, scored: DataFrame, consensus: DataFrame, per_brand: int = 100) -> DataFrame:
+    """The posts that annotators should judge next: for each brand, those whose sentiment is least certain.
+
+    Of a post fetched several times the last fetch counts. Posts without lemmas are left out, and so are those of
+    which any fetch has a valid judgement. ``rank`` counts from 1 within the brand; ties go to the smaller ``post_id``.
+    """
+    last = scored.groupBy("post_url").agg(
+        F.max_by(F.struct("post_id", "brand", "sentiment_confidence", (F.col("processed_text") == "").alias("empty")), F.struct("fetched_at", "post_id")).alias("last")
+    )
+    judged = posts.join(consensus.select("post_id"), "post_id", "left_semi").select("post_url")
+    open_posts = last.join(judged, "post_url", "left_anti").select("last.*").where("not empty")
+    least_certain = Window.partitionBy("brand").orderBy("sentiment_confidence", "post_id")
+    ranked = open_posts.withColumn("rank", F.row_number().over(least_certain)).where(F.col("rank") <= per_brand)
+    return ranked.join(posts.select("post_id", "combined_text"), "post_id").select("brand", "rank", "post_id", "sentiment_confidence", "combined_text")

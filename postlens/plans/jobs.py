@@ -17,7 +17,7 @@ from postlens.functions import dates as date_fns
 from postlens.functions import tags as tag_fns
 from postlens.functions import text as text_fns
 from postlens.functions.scoring import count_tags_in
-from postlens.operators import checks, classifier, dedupe, labels, sketches, tokens, trends
+from postlens.operators import checks, classifier, dedupe, labels, opinions, sketches, tokens, trends
 from postlens.plans import report
 from postlens.plans.preprocess import preprocess_posts
 from postlens.profile import RUSSIAN_LETTERS, WIDE_LETTERS, Profile
@@ -455,6 +455,11 @@ def rising_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.rising_lemmas(preprocessed(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
 
 
+def brand_opinions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each post speaks of every retailer that it names, by the sentences that name it."""
+    return opinions.brand_opinions(posts(spark, tables_dir), profile(spark, tables_dir), read_table(spark, tables_dir, "lemmas"))
+
+
 def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a classifier on consensus-labelled posts and predict the held-out fifth.
 

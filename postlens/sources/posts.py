@@ -87,7 +87,7 @@ def _root_key(root: str) -> str:
     return path.rstrip("/")
 
 
-def _files_by_header(spark: SparkSession, root: str, name_glob: str) -> dict[tuple[str, ...], list[str]]:
+def files_by_header(spark: SparkSession, root: str, name_glob: str) -> dict[tuple[str, ...], list[str]]:
     """The paths of all post files, by their column names. Only the first line of each file is read."""
     found = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
     try:
@@ -137,7 +137,7 @@ def read_post_files(
         "recursiveFileLookup": "true",
         "pathGlobFilter": name_glob,
     }
-    files = _files_by_header(spark, root, name_glob)
+    files = files_by_header(spark, root, name_glob)
     if not files:
         raise FileNotFoundError(f"no post file matching {name_glob!r} below {root!r}")
     root_key = _root_key(root)

@@ -74,6 +74,12 @@ def append_rows(rows: DataFrame, table: str, part: str) -> None:
     _publish(rows.sparkSession, table, number + 1, folders + new)
 
 
+def replace_rows(rows: DataFrame, table: str, part: str) -> None:
+    """Make ``rows`` the whole table; they may be computed from what it held before."""
+    number, _ = current_folders(rows.sparkSession, table)
+    _publish(rows.sparkSession, table, number + 1, _write_folders(rows.withColumn(PART, F.expr(part)).hint("rebalance", PART), table))
+
+
 def merge_newest(rows: DataFrame, table: str, key: str, newest: list[str], part: str) -> None:
     """Merge ``rows`` into a table with one row for each ``key``: of all rows ever merged, the one with the greatest ``newest``.
 

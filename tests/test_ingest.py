@@ -147,7 +147,7 @@ def test_headers_are_read_without_the_file_bodies(spark, scratch):
     open(f"{scratch}/forum_posts_empty.csv", "w").close()
     files = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
     before = sum(s.getBytesRead() for s in files.getAllStatistics())
-    found = post_files._files_by_header(spark, scratch, "*.csv")
+    found = post_files.files_by_header(spark, scratch, "*.csv")
     read = sum(s.getBytesRead() for s in files.getAllStatistics()) - before
     assert {header: [path.rsplit("/", 1)[1] for path in paths] for header, paths in found.items()} == {
         ("title", "date"): ["forum_posts_a+b.csv"], ("date", "title", "more"): ["forum_posts_м 1%.csv"]
