@@ -192,12 +192,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4, commo
     blocks = -(-passages.count() // BLOCK)
 
     def search(index: PassageIndex) -> DataFrame:
-        shared = spark.sparkContext.broadcast(index)
+        shared = spark.sparkContext.broadcast(vars(index))
 
         def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = PassageIndex(**shared.value)
             for chunk in word_chunks(batches, lower=True):
                 ids = chunk.rows.column("doc_id").to_pylist()
-                found = [(doc, *leak) for i, doc in enumerate(ids) for leak in leaks_in(chunk.of(i), shared.value, cosine, common)]
+                found = [(doc, *leak) for i, doc in enumerate(ids) for leak in leaks_in(chunk.of(i), held, cosine, common)]
                 columns = zip(*found, strict=True) if found else [[]] * 5
                 types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)

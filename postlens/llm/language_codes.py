@@ -111,10 +111,10 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, clear: float = 0.6
     A null text, or one without a letter, is ``und`` with score 0 and ambiguous, as is every text
     when no language was learned. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = LanguageCodes(**shared.value)
         for rows in pieces(batches):
             texts = rows.column("text").to_pylist()
             found = [i for i, t in enumerate(texts) if model.languages and t and any(map(str.isalpha, t))]

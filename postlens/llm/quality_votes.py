@@ -107,11 +107,12 @@ def score_quality(docs: DataFrame, voters: QualityVoters) -> DataFrame:
     Null and empty texts resemble nothing and get the share of label 1 among all labelled rows;
     equal texts get equal scores. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(voters)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(voters))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        voters = QualityVoters(**shared.value)
         for chunk in word_chunks(batches):
-            scores = shared.value.scores(text_features(chunk))
+            scores = voters.scores(text_features(chunk))
             yield pa.RecordBatch.from_arrays([chunk.rows.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "quality_score"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -120,11 +121,12 @@ def score_quality(docs: DataFrame, voters: QualityVoters) -> DataFrame:
 
 def keep_good(docs: DataFrame, voters: QualityVoters, least: float = 0.5) -> DataFrame:
     """The rows of ``docs``, all columns included, whose quality score is at least ``least``."""
-    shared = docs.sparkSession.sparkContext.broadcast(voters)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(voters))
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        voters = QualityVoters(**shared.value)
         for chunk in word_chunks(batches):
-            yield chunk.rows.filter(pa.array(shared.value.scores(text_features(chunk)) >= least))
+            yield chunk.rows.filter(pa.array(voters.scores(text_features(chunk)) >= least))
 
     return docs.mapInArrow(keep, docs.schema)
 
