@@ -6,8 +6,8 @@ The join finds every pair of documents whose shingle sets overlap by at least a
 2. *Rare shingles*. With all shingles in one fixed order, two similar sets share one of their first ones: the
    first fifth and one more at 80%. The order puts those first that occur once, then those that are rare in
    the corpus, so a passage that many texts quote brings few of them together. Most documents share none
-   of their rarest shingles with any other and are done; the rest falls into groups. Both facts come from
-   hashed tables of fixed size. Full tables rule out fewer documents at this step, but never a similar one.
+   of their rarest shingles with any other and are done; the rest falls into groups. The counts are exact,
+   so this step rules out as many documents of a large corpus as of a small one.
 3. *Signatures* (PartEnum). Sets are put into bands of similar size. Within a band, two
    similar sets differ in at most ``k`` shingles. The range of shingle hashes is cut into
    parts, three to a section; with more than ``k / 2`` sections, some section holds at most
@@ -25,6 +25,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,12 +38,12 @@ from postlens.sources.tables import read_table
 # A task compares at most about two blocks; a block has about so many shingles or documents.
 BLOCK_SHINGLES = 1_500_000
 BLOCK_DOCUMENTS = 3_000
-# Cells of the table of shingle counts, and of that of the shingles that occur again, which has one bit for each.
-COUNT_CELLS = 1 << 18
-AGAIN_BITS = 28
-SLAB_BITS = 16
-# A task tells which shingles it has seen whenever it has seen so many.
-SEEN_SHINGLES = 1 << 22
+# Shingles are counted in so many slabs at least, and go there from so many documents or shingles at a time.
+LEAST_SLABS = 1024
+CHUNK_SHINGLES = 1 << 21
+CHUNK_DOCUMENTS = 1 << 16
+# Shingles that more sets hold count as equally frequent.
+MOST_COUNTED = (1 << 16) - 1
 
 
 def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
@@ -96,94 +98,114 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles % np.uint64(COUNT_CELLS)).astype(np.int64)
+SPREAD = "slab int, chunk long, docs binary, low binary, place binary, n binary"
+SEEN = "doc_id long, n_shingles long, set_key binary, key long"
 
 
-def _bits(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - AGAIN_BITS)).astype(np.int64)
-
-
-SEEN = "doc_id long, n_shingles long, set_key string, cell long, n long, once binary, again binary"
-
-
-def _seen_row(**columns: pa.Array) -> pa.RecordBatch:
-    """Rows of the columns of ``SEEN``, null where not given."""
+def _table(schema: str, **columns: pa.Array) -> pa.Table:
+    """Rows of the columns of ``schema``, null where not given."""
     length = len(next(iter(columns.values())))
-    types = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
-    fields = [column.split() for column in SEEN.split(", ")]
-    return pa.RecordBatch.from_arrays([columns.get(name, pa.nulls(length, types[kind])) for name, kind in fields], [name for name, _ in fields])
+    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = [column.split() for column in schema.split(", ")]
+    return pa.table([columns[name].cast(types[kind]) if name in columns else pa.nulls(length, types[kind]) for name, kind in fields], [name for name, _ in fields])
 
 
-def _seen_bits(sets: list[np.ndarray]) -> pa.RecordBatch:
-    """For each slab of the table of shingles that occur again, the cells met once and those met more often."""
-    bits, n = np.unique(_bits(np.concatenate(sets)), return_counts=True)
-    slabs, starts = np.unique(bits >> SLAB_BITS, return_index=True)
-    low, ends = (bits & ((1 << SLAB_BITS) - 1)).astype(np.uint16), [*starts[1:], len(bits)]
-    once, again = ([low[i:j][keep[i:j]].tobytes() for i, j in zip(starts, ends, strict=True)] for keep in (n == 1, n > 1))
-    return _seen_row(cell=pa.array(slabs), once=pa.array(once, pa.binary()), again=pa.array(again, pa.binary()))
+def _cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of each run of values, from one start to the next."""
+    ends = np.append(starts, len(values))[1:]
+    return pa.array([values[i:j].tobytes() for i, j in zip(starts, ends, strict=True)], pa.binary())
 
 
-def _sets_task(length: int):
-    """Size and key of every document's set, and the task's counts of shingles by cell and slab."""
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, held = np.zeros(COUNT_CELLS, np.int64), []
-        for chunk in word_chunks(batches, lower=True):
-            found = [shingle_set(chunk.of(i), length) for i in range(len(chunk))]
-            counts += np.bincount(_cells(np.concatenate(found)), minlength=COUNT_CELLS)
-            keys = [(int(mix(s).sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(s))) if len(s) else (0, 0) for s in found]
-            sizes, keys = pa.array([len(s) for s in found], pa.int64()), pa.array([f"{a:016x}{b:016x}" for a, b in keys], pa.string())
-            yield _seen_row(doc_id=chunk.rows.column("doc_id"), n_shingles=sizes, set_key=keys)
-            held += found
-            if sum(map(len, held)) > SEEN_SHINGLES:
-                yield _seen_bits(held)
-                held = []
-        if held:
-            yield _seen_bits(held)
-        full = np.flatnonzero(counts)
-        yield _seen_row(cell=pa.array(full), n=pa.array(counts[full]))
-
-    return sets
-
-
-def _again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bits of each slab for the cells met more than once by all tasks; rows come sorted by slab."""
-    slab, met = None, None
-    for batch in batches:
-        for cell, once, again in zip(*(batch.column(name).to_pylist() for name in ("cell", "once", "again")), strict=True):
-            if cell != slab:
-                if met is not None:
-                    yield _slab_row(slab, met)
-                slab, met = cell, np.zeros(1 << SLAB_BITS, np.uint8)
-            once = np.frombuffer(once, np.uint16)
-            met[once] = np.minimum(met[once] + 1, 2)
-            met[np.frombuffer(again, np.uint16)] = 2
-    if met is not None:
-        yield _slab_row(slab, met)
 
+def _spread_task(length: int, slabs: int):
+    """Cut the sets of many documents at a time into slabs of the range of hashes.
 
-def _slab_row(slab: int, met: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([slab]), pa.array([np.packbits(met > 1, bitorder="little").tobytes()])], ["slab", "bits"])
-
-
-def _rarity(seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of shingles by cell, and a bit for each cell of the larger table that was met again: 2 and 32 MB at most."""
-    cells = seen.where("n is not null").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(COUNT_CELLS, np.int64)
-    counts[cells.cell.to_numpy(np.int64)] = cells.n.to_numpy(np.int64)
-    slabs = seen.where("once is not null").select("cell", "once", "again").repartition("cell").sortWithinPartitions("cell")
-    again = np.zeros((1 << (AGAIN_BITS - SLAB_BITS), 1 << (SLAB_BITS - 3)), np.uint8)
-    for row in slabs.mapInArrow(_again, "slab long, bits binary").toLocalIterator():
-        again[row.slab] = np.frombuffer(row.bits, np.uint8)
-    return counts, again.ravel()
+    A row holds what one slab gets from one *chunk* of documents: the low half of each hash and the place of its
+    document in the chunk. One further row holds id, size and key of every document of the chunk.
+    """
 
+    def rows(chunk: int, ids: list[int], sets: list[np.ndarray]) -> pa.Table:
+        sizes, shingles = [len(s) for s in sets], np.concatenate(sets)
+        keys = [(int(mix(s).sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(s))) if len(s) else (0, 0) for s in sets]
+        docs = np.column_stack([np.array(ids, np.int64), np.array(sizes, np.int64), np.array(keys, np.uint64).view(np.int64)])
+        whole = _table(SPREAD, slab=pa.array([chunk % slabs]), chunk=pa.array([chunk]), docs=pa.array([docs.tobytes()]))
+        slab = ((shingles >> np.uint64(32)) % np.uint64(slabs)).astype(np.int32)
+        order = np.argsort(slab, kind="stable")
+        found, starts = np.unique(slab[order], return_index=True)
+        if not len(found):
+            return whole
+        low, place = shingles.astype(np.uint32)[order], np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order]
+        cut = _table(SPREAD, slab=pa.array(found), chunk=pa.array(np.full(len(found), chunk)), low=_cut(low, starts), place=_cut(place, starts))
+        return pa.concat_tables([whole, cut])
+
+    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held, ids, sets = TaskContext.get().partitionId() << 32, 0, [], []
+        for words in word_chunks(batches, lower=True):
+            for i, doc_id in enumerate(words.rows.column("doc_id").to_pylist()):
+                ids.append(doc_id)
+                sets.append(shingle_set(words.of(i), length))
+                held += len(sets[-1])
+                if held >= CHUNK_SHINGLES or len(sets) == CHUNK_DOCUMENTS:
+                    yield from rows(chunk, ids, sets).to_batches()
+                    chunk, held, ids, sets = chunk + 1, 0, [], []
+        if sets:
+            yield from rows(chunk, ids, sets).to_batches()
+
+    return spread
+
+
+def _recurring(slab: pa.Table) -> pa.Table:
+    """The shingles of a slab that several sets hold, each with the number of those sets."""
+    whole, cut = slab.filter(pc.is_valid(slab["docs"])), slab.filter(pc.is_valid(slab["low"]))
+    if not len(cut):
+        return whole
+    low, place = _joined(cut["low"], np.uint32), _joined(cut["place"], np.uint16)
+    _, at, n = np.unique(low, return_inverse=True, return_counts=True)
+    n = np.minimum(n, MOST_COUNTED).astype(np.uint16)[at]
+    rows = np.repeat(np.arange(len(cut)), pc.binary_length(cut["low"]).to_numpy() // 4)[n > 1]
+    left, starts = np.unique(rows, return_index=True)
+    low, place, n = (_cut(values[n > 1], starts) for values in (low, place, n))
+    cut = cut.take(pa.array(left))
+    return pa.concat_tables([whole, _table(SPREAD, slab=cut["slab"], chunk=cut["chunk"], low=low, place=place, n=n)])
+
+
+def _rarest_task(percent: int):
+    """Size and key of every set of a chunk, and its rarest shingles as far as other sets hold them.
+
+    The rarest are so many that every similar set has one of them among its own.
+    """
 
-def rarest(shingles: np.ndarray, counts: np.ndarray, again: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest shingles of a set, so many that every similar set has one of them among its own."""
-    bits = _bits(shingles)
-    order = np.lexsort((shingles, counts[_cells(shingles)], again[bits >> 3] >> (bits & 7).astype(np.uint8) & 1))
-    return shingles[order[: len(shingles) * (100 - percent) // 100 + 1]]
+    def rarest(chunk: pa.Table) -> pa.Table:
+        docs = _joined(chunk["docs"].drop_null(), np.int64).reshape(-1, 4)
+        ids, sizes = docs[:, 0], docs[:, 1]
+        seen = _table(SEEN, doc_id=pa.array(ids), n_shingles=pa.array(sizes), set_key=pa.array([key.tobytes() for key in docs[:, 2:]], pa.binary()))
+        cut = chunk.filter(pc.is_valid(chunk["low"]))
+        place, n = _joined(cut["place"], np.uint16), _joined(cut["n"], np.uint16)
+        high = np.repeat(cut["slab"].to_numpy().astype(np.int64), pc.binary_length(cut["low"]).to_numpy() // 4)
+        keys = (high << 32) + _joined(cut["low"], np.uint32)
+        # Shingles that no other set holds come first, and need no row.
+        wanted = sizes * (100 - percent) // 100 + 1 - (sizes - np.bincount(place, minlength=len(docs)))
+        unsure = wanted[place] > 0
+        place, n, keys = place[unsure], n[unsure], keys[unsure]
+        order = np.lexsort((keys, n, place))
+        place, keys = place[order], keys[order]
+        first = np.arange(len(place)) - np.searchsorted(place, place) < wanted[place]
+        return pa.concat_tables([seen, _table(SEEN, doc_id=pa.array(ids[place[first]]), key=pa.array(keys[first]))])
+
+    return rarest
+
+
+def _seen(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """Size and key of every document's set, and a row for each of its rarest shingles that others hold: ``SEEN``.
+
+    Every shingle is counted exactly. It moves once, in about six bytes; only those that recur go back to their documents.
+    """
+    slabs = max(LEAST_SLABS, 4 * docs.rdd.getNumPartitions())
+    recurring = docs.mapInArrow(_spread_task(length, slabs), SPREAD).groupBy("slab").applyInArrow(_recurring, SPREAD)
+    return recurring.groupBy("chunk").applyInArrow(_rarest_task(percent), SEEN)
 
 
 def _keys_task(length: int, keys_of: Callable[[np.ndarray], np.ndarray]):
@@ -331,15 +353,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     shared_dir(docs.sparkSession)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    seen = docs.mapInArrow(_sets_task(words), SEEN).checkpoint()
-    sets = seen.where("cell is null").select("doc_id", "n_shingles", "set_key")
+    seen = _seen(docs, words, percent).checkpoint()
+    sets = seen.where("key is null").select("doc_id", "n_shingles", "set_key")
     filled = sets.where("n_shingles > 0")
     leaders = filled.groupBy("set_key").agg(F.min("doc_id").alias("leader"))
     members = filled.join(leaders, "set_key").select("doc_id", "leader", "n_shingles").distinct().checkpoint()
     weights = members.where("doc_id = leader").select("doc_id", "n_shingles")
 
-    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(seen))
-    rare = docs.mapInArrow(_keys_task(words, lambda s: rarest(s, *rarity.value, percent)), "key long, doc_id long")
+    rare = seen.where("key is not null").select("key", "doc_id")
     near = weights.join(_groups(rare.join(weights, "doc_id", "left_semi")), "doc_id").checkpoint()
     texts = _likely_among(docs, near).join(near, "doc_id").checkpoint()
     signed = texts.mapInArrow(_keys_task(words, lambda s: signatures(s, percent)), "key long, doc_id long")

@@ -78,6 +78,19 @@ def test_empty_table(make_docs):
     assert similar_documents(make_docs([])).count() == 0
 
 
+def test_only_texts_without_words(make_docs):
+    assert result(similar_documents(make_docs([None, "", " "]))) == {i: (0, i) for i in range(3)}
+
+
+def test_documents_go_on_only_if_others_hold_most_of_their_shingles(make_docs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CHUNK_DOCUMENTS", 3)
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = [f"{passage} " + " ".join(f"w{n}.{i}" for i in range(30)) for n in range(40)]
+    seen = jaccard_join._seen(make_docs([*rows, rows[7] + " more"]), 5, 80).collect()
+    assert sorted(r.doc_id for r in seen if r.n_shingles is not None) == list(range(41))
+    assert {r.doc_id for r in seen if r.key is not None} == {7, 40}
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(3)
     for size in (1, 5, 6, 7, 13, 40, 300, 2000):
