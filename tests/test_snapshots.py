@@ -47,6 +47,18 @@ def test_untouched_parts_are_not_written_again(spark, scratch):
     assert not {f.path for f in before if f.part == "a"} & {f.path for f in after}
 
 
+def test_a_merge_writes_only_new_rows(spark, scratch):
+    rows = spark.range(1000).selectExpr("concat('u', id) url", "1 version", "'a' brand", "array('x') tags")
+    for version, count in ((1, 1000), (2, 10), (3, 5), (3, 5)):
+        new = rows.limit(count).withColumn("version", F.lit(version))
+        snapshots.merge_newest(new, scratch, "url", ["version"], BRAND)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/data").count() == 1015
+    found = {row.version: row["count"] for row in snapshots.read_snapshot(spark, scratch).groupBy("version").count().collect()}
+    assert found == {1: 990, 2: 5, 3: 5}
+    snapshots.compact(spark, scratch, BRAND)
+    assert snapshots.read_snapshot(spark, scratch).count() == 1000
+
+
 @pytest.mark.parametrize("change", ["merge", "compact"])
 def test_a_stopped_change_leaves_the_table_as_it_was(spark, scratch, monkeypatch, change):
     parts, _ = deliveries(spark)
