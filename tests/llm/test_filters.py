@@ -20,13 +20,19 @@ def measures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def passes(text):
+    n, chars, symbols, repeated, _, failed = measures(text)
+    lines = sum(1 for x in (text or "").split("\n") if WORD.search(x))
+    return not failed and 3 * n <= chars <= 10 * n and symbols <= 0.1 * chars and repeated <= 0.3 * lines
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_measures_equal_plain_counting(spark, data_root, size):
     folder = f"{data_root}/{size}"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     rows = judge_lines(spark, folder).collect()
     assert {r.doc_id: tuple(r[1:7]) for r in rows} == {d: measures(t) for d, t in texts.items()}
-    assert all(r.kept for r in rows if not r.base_failed and not r.n_common_words)
+    assert {r.doc_id: r.kept for r in rows if not r.n_common_words} == {r.doc_id: passes(texts[r.doc_id]) for r in rows if not r.n_common_words}
 
 
 def test_common_lines_deplete_documents(make_docs):
@@ -43,6 +49,19 @@ def test_common_lines_deplete_documents(make_docs):
     assert apply_line_rules(make_docs([])).count() == 0
 
 
+def test_every_rule_judges_whole_texts_and_what_is_left(make_docs):
+    plain = " ".join(f"word{i:02}" for i in range(20))
+    texts = [plain, plain.replace(" ", "### "), " ".join("abcdefghijklm"), plain.replace(" ", "longer"), "\n".join([plain, "yes", "yes", "yes"]), None]
+    found = {r.doc_id: r for r in apply_line_rules(make_docs(texts)).collect()}
+    assert [found[i].kept for i in range(6)] == [True, False, False, False, False, False]
+    assert [found[i].base_failed for i in range(6)] == [False, False, False, True, False, True]
+    menu = "Our shop - all about us, terms of use and privacy"
+    rows = [(i, f"{menu}\n{plain} own{i}", "a", None) for i in range(10)] + [(10, f"{menu}\n\nonly nine words are left of this short text", "a", None)]
+    found = {r.doc_id: r for r in apply_line_rules(make_docs(rows), least=5, remaining=0.4).collect()}
+    assert found[3].text == f"{plain} own3" and found[3].kept
+    assert found[10].text == "\nonly nine words are left of this short text" and not found[10].base_failed and not found[10].kept
+
+
 def test_rules_on_every_page(spark, small_dir):
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     urls = {r.page_id: r.url for r in spark.read.parquet(f"{small_dir}/pages.parquet").collect()}
