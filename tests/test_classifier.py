@@ -68,3 +68,13 @@ def test_no_word_is_lost_however_many_there_are(spark):
     probe = spark.createDataFrame([(r[0], r[1].split()[7], r[4]) for r in rows[:40]], "post_id long, processed_text string, label string")
     found = classifier.batch_scorer(model)(probe).collect()
     assert sum((r.probs.positive > r.probs.negative) == (r.label == "positive") for r in found) > 30
+
+
+def test_only_judged_posts_are_annotated_for_training(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    judged = jobs.label_consensus(spark, folder).filter("label is not null").select("post_id", "label")
+    found = jobs._labeled_posts(spark, folder)
+    want = jobs.preprocessed(spark, folder).join(judged, "post_id")
+    columns = ["post_id", "label", "processed_text", "tags_str", "n_lemmas"]
+    assert sorted(map(tuple, found.select(columns).collect())) == sorted(map(tuple, want.select(columns).collect()))
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
