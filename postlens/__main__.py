@@ -71,7 +71,7 @@ def main(argv=None) -> None:
         consensus = labels.label_consensus(read_table(spark, args.tables_dir, "sentiment_labels"))
         judged = pre.join(consensus.filter(F.col("label").isNotNull()).select("post_id", "label"), "post_id")
         model, _ = classifier.train_classifier(judged, use_tags=False)
-        run_score(pre, classifier.batch_scorer(model), profile, args.out)
+        run_score(pre, classifier.batch_scorer(model), profile, args.out, by_brand=True)
     else:
         filters = report.ReportFilters(
             sentiments=tuple(args.sentiment) if args.sentiment is not None else None,

@@ -76,6 +76,10 @@ def score_posts(preprocessed: DataFrame, scorer: Scorer, profile: Profile) -> Da
     return blend(boost_counts(probed, profile), profile)
 
 
-def run_score(preprocessed: DataFrame, scorer: Scorer, profile: Profile, out_path: str) -> None:
-    """Score a preprocessed table and store the scored table, replacing the previous one."""
-    write_brand_partitions(score_posts(preprocessed, scorer, profile).drop("probs"), out_path, replace_all=True)
+def run_score(preprocessed: DataFrame, scorer: Scorer, profile: Profile, out_path: str, by_brand: bool = False) -> None:
+    """Score a preprocessed table and store the scored table, replacing the previous one.
+
+    ``by_brand`` says that ``preprocessed`` is read from a table stored by brand (see ``write_brand_partitions``).
+    """
+    scored = score_posts(preprocessed, scorer, profile).drop("probs")
+    write_brand_partitions(scored, out_path, replace_all=True, by_brand=by_brand)

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from postlens.sources.posts import brand_from_path, decoded_file_path
 
 
+# Posts are stored once and read often; this takes about a third less room than Spark's default.
+COMPRESSION = "zstd"
+
 # What the preprocessing and the scoring job store for each post, besides one column for each topic.
 PREPROCESSED_COLUMNS = """
     post_id long, brand string, date timestamp_ntz, source string, combined_text string, processed_text string,
@@ -66,17 +69,21 @@ def read_stage_table(
     return spark.read.schema(schema or stage_schema(spark, path, partition_cols)).parquet(path)
 
 
-def write_brand_partitions(df: DataFrame, path: str, replace_all: bool = False, extra_partitions=()) -> None:
+def write_brand_partitions(
+    df: DataFrame, path: str, replace_all: bool = False, extra_partitions=(), by_brand: bool = False
+) -> None:
     """Store ``df`` partitioned by brand.
 
     By default only the brands present in ``df`` are replaced and every other stored
     brand stays as it is (dynamic partition overwrite); ``replace_all`` replaces the whole
     table.  Rows are clustered by brand with a rebalance, so each task writes few files,
     and adaptive execution splits the partition of a brand holding a large share of all
-    rows into several tasks instead of one.
+    rows into several tasks instead of one.  Rows that come straight from a table stored by brand
+    lie together already: with ``by_brand`` they are written where they are read, without an exchange.
     """
     cols = ["brand", *extra_partitions]
-    writer = df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
+    rows = df if by_brand else df.hint("rebalance", *cols)
+    writer = rows.write.mode("overwrite").option("compression", COMPRESSION).partitionBy(*cols)
     writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic").parquet(path)
 
 

@@ -52,3 +52,13 @@ def test_declared_schema_adds_and_fills_columns(spark, scratch):
     stored = read_stage_table(spark, scratch, declared_schema(["TOPIC_A"], scored=True, added="score int"))
     found = sorted(tuple(r) for r in stored.select("post_id", "brand", "title", "TOPIC_A", "score", "sentiment").collect())
     assert found == [(1, "007", "t", 1, None, None), (2, "b", None, None, 5, None)]
+
+
+def test_stored_brands_are_written_where_they_are_read(spark, scratch):
+    posts = spark.range(2000).selectExpr("id AS post_id", "concat('b', id % 3) AS brand")
+    write_brand_partitions(posts, f"{scratch}/first")
+    stored = read_stage_table(spark, f"{scratch}/first")
+    write_brand_partitions(stored.withColumn("score", F.col("post_id") + 1), f"{scratch}/second", replace_all=True, by_brand=True)
+    got = sorted(tuple(r) for r in read_stage_table(spark, f"{scratch}/second").select("post_id", "brand", "score").collect())
+    assert got == [(i, f"b{i % 3}", i + 1) for i in range(2000)]
+    assert all(".zstd." in f for f in os.listdir(f"{scratch}/second/brand=b0") if f.endswith(".parquet"))
