@@ -23,6 +23,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.sources.stage import COMPRESSION
+
 FILE_BYTES = 128 << 20
 PART = "_part"
 PLACE = "_file string, _row long"
@@ -57,7 +59,7 @@ def _publish(spark: SparkSession, table: str, number: int, folders: list[Folder]
 def _write_folders(rows: DataFrame, table: str) -> list[Folder]:
     """Store rows below a new folder, one subfolder for each value of their ``_part`` column."""
     spark, target = rows.sparkSession, f"{table}/data/{uuid.uuid4().hex}"
-    rows.write.partitionBy(PART).parquet(target)
+    rows.write.option("compression", COMPRESSION).partitionBy(PART).parquet(target)
     if not (files := spark.read.schema("x int").parquet(target).inputFiles()):
         return []
     marker = f"/{PART}="
