@@ -40,7 +40,7 @@ BLOCK_SHINGLES = 1_500_000
 BLOCK_DOCUMENTS = 3_000
 # Shingles are counted in so many slabs at least, and go there from so many documents or shingles at a time.
 LEAST_SLABS = 1024
-CHUNK_SHINGLES = 1 << 21
+CHUNK_SHINGLES = 1 << 19
 CHUNK_DOCUMENTS = 1 << 16
 # Shingles that more sets hold count as equally frequent.
 MOST_COUNTED = (1 << 16) - 1
@@ -272,9 +272,9 @@ def link_classes(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     starts = np.concatenate(([0], np.cumsum(sizes)))
-    owners = np.repeat(np.arange(len(sets)), sizes)
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     _, ids, holders = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_inverse=True, return_counts=True)
-    rarity = np.empty(len(holders), np.int64)
+    rarity = np.empty(len(holders), np.int32)
     rarity[np.argsort(holders, kind="stable")] = np.arange(len(holders))
     ids = rarity[ids]
     ids = ids[np.lexsort((ids, owners))]  # the rarest shingles of each set first

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1 << 20
+# Hashing words takes many times the room of their text, so it goes by smaller chunks.
+HASHED_BYTES = 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -72,7 +74,7 @@ class WordHasher:
         at = 0
         while at < len(starts):  # piece by piece, each ending with a word
             origin = starts[at]
-            stop = max(at + 1, int(np.searchsorted(ends, origin + CHUNK_BYTES, "right")))
+            stop = max(at + 1, int(np.searchsorted(ends, origin + HASHED_BYTES, "right")))
             piece = data[origin : ends[stop - 1]]
             if len(piece) >= len(self._powers):
                 self._grow(max(len(piece) + 1, 2 * len(self._powers)))
@@ -103,7 +105,7 @@ def word_chunks(
     ``lower`` turns A-Z into a-z first.
     """
     hasher = WordHasher()
-    for rows in pieces(batches, column):
+    for rows in pieces(batches, column, HASHED_BYTES):
         texts = pc.fill_null(rows.column(column), "").cast(pa.binary()).to_pylist()
         data = np.frombuffer(b"\n".join(texts), np.uint8)
         if lower:

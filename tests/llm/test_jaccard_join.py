@@ -1,7 +1,10 @@
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postlens.llm import jaccard_join
@@ -91,6 +94,17 @@ def test_documents_go_on_only_if_others_hold_most_of_their_shingles(make_docs, m
     assert {r.doc_id for r in seen if r.key is not None} == {7, 40}
 
 
+def test_memory_does_not_follow_the_number_of_documents(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = [" ".join(f"{n}w{i}" for i in range(500)) for n in range(5_000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(5_000), "text": texts})
+    tracemalloc.start()
+    chunks = {chunk for part in jaccard_join._spread_task(5, 64)([batch]) for chunk in part.column("chunk").to_pylist()}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(chunks) > 1 and peak < 60e6
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(3)
     for size in (1, 5, 6, 7, 13, 40, 300, 2000):
